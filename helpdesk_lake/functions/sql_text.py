@@ -1,0 +1,54 @@
+"""DuckDB SQL text helpers for the statements that state what jobs return.
+
+The statements run over the landed tables registered as views under their
+names; the helpers spell the exact rounding rules in SQL.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+
+def with_ctes(ctes: Sequence[str], body: str) -> str:
+    """``WITH <cte>, <cte> <body>``; a CTE listed twice is kept once."""
+    seen: list[str] = []
+    for c in ctes:
+        if c not in seen:
+            seen.append(c)
+    return "WITH " + ",\n".join(c.strip() for c in seen) + "\n" + body.strip()
+
+
+def sql_pct(part: str, whole: str, scale: int = 1) -> str:
+    """100 * part / whole rounded half away from zero; NULL when whole is 0."""
+    f = 10**scale
+    n = f"(100 * {f} * ({part}))"
+    return (
+        f"CASE WHEN ({whole}) = 0 THEN NULL ELSE CAST(sign({n}) * ((2 * abs({n}) + ({whole})) "
+        f"// (2 * ({whole}))) AS DOUBLE) / {f} END"
+    )
+
+
+def sql_ratio(num: str, den: str, scale: int) -> str:
+    """num / den rounded half away from zero; NULL when den is 0."""
+    f = 10**scale
+    n = f"({f} * ({num}))"
+    return (
+        f"CASE WHEN ({den}) = 0 THEN NULL ELSE CAST(sign({n}) * ((2 * abs({n}) + ({den})) "
+        f"// (2 * ({den}))) AS DOUBLE) / {f} END"
+    )
+
+
+def sql_raw_pct(part: str, whole: str) -> str:
+    return f"CASE WHEN ({whole}) = 0 THEN NULL ELSE CAST(100 * ({part}) AS DOUBLE) / ({whole}) END"
+
+
+def sql_round_half(value: str, scale: int) -> str:
+    """Round a value that is exact at twice the precision (a median of whole numbers)."""
+    f = 10**scale
+    return f"sign({value}) * floor(abs({value}) * {f} + 0.5) / {f}"
+
+
+def sql_seconds_median_minutes(median_seconds: str, scale: int = 1) -> str:
+    """Median whole seconds as minutes, rounded half away from zero."""
+    twice = f"CAST(round(2 * ({median_seconds})) AS BIGINT)"
+    return sql_ratio(twice, "120", scale)
