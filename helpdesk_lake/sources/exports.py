@@ -136,3 +136,21 @@ def load_part_export(spark: SparkSession, root: str, fmt: str = "parquet") -> Da
 def load_admins(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
     """The admins table: one row per admin id."""
     return read_export(spark, table_path(root, ADMINS), ADMINS_SCHEMA, fmt)
+
+
+# DuckDB statements of what the loaders return (load times as UTC wall-clock time).
+LOAD_CONVERSATION_EXPORT_SQL = """
+SELECT id, created_at, updated_at, waiting_since, snoozed_until, state, open, read, priority, assignee,
+       conversation_rating, tags, _sdc_sequence, timezone('UTC', _sdc_batched_at) AS _sdc_batched_at
+FROM conversation_exports
+"""
+LOAD_PART_EXPORT_SQL = """
+SELECT id, conversation_id, created_at, updated_at, notified_at, conversation_created_at, part_group, author,
+       assigned_to, _sdc_sequence, timezone('UTC', _sdc_batched_at) AS _sdc_batched_at
+FROM conversation_part_exports
+"""
+TABLE_ROW_COUNTS_SQL = """
+SELECT 'conversation_exports' AS table_name, count(*) AS n_rows FROM conversation_exports
+UNION ALL SELECT 'conversation_part_exports', count(*) FROM conversation_part_exports
+UNION ALL SELECT 'admins', count(*) FROM admins
+"""
