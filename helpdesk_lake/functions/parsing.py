@@ -29,12 +29,19 @@ def parse_export_timestamp(col: Column | str, strict: bool = True, name: str = "
 
     Lenient parsing gives NULL for text that does not parse (``n/a``, empty,
     impossible dates).  Strict parsing makes the job fail on such text; NULL
-    input stays NULL in both modes.
+    input stays NULL in both modes.  For wide projections prefer parsing
+    leniently into a column and applying :func:`require_parsed` to it, so
+    each text is parsed once.
     """
     src = _as_column(col)
     parsed = F.try_to_timestamp(F.replace(src, F.lit(" Z"), F.lit("")), F.lit(EXPORT_TIME_FORMAT))
     if not strict:
         return parsed
+    return require_parsed(parsed, src, name)
+
+
+def require_parsed(parsed: Column, src: Column, name: str = "value") -> Column:
+    """``parsed``, failing the job where non-NULL source text gave no value."""
     return F.when(
         src.isNotNull() & parsed.isNull(),
         F.raise_error(F.concat(F.lit(f"unparseable {name} time text: "), src)),

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from helpdesk_lake.config import DEFAULT_CONFIG, SupportConfig
-from helpdesk_lake.operators import agents, quality, reports
+from helpdesk_lake.operators import agents, conversations, quality, reports
 from helpdesk_lake.plans.models import SupportModels
 from helpdesk_lake.session import use_utc
 from helpdesk_lake.sources.tables import read_table, write_table
@@ -59,11 +60,20 @@ def build_support_marts(
 
     stored = built.with_tables(staged_conversations=stg_c, staged_parts=stg_p, support=support)
     write_table(stored.messages, root, "intermediate", "int_admin_messages")
-    write_table(stored.responses, root, "intermediate", "int_conversation_first_response")
-    write_table(stored.assignments, root, "intermediate", "int_conversation_assignments")
     write_table(stored.calendar, root, "marts", "dim_date")
-    write_table(stored.facts, root, "marts", "fct_conversations")
+    # One aggregate over the events feeds both the assignment table and the
+    # fact table; it is kept for the two writes (and recomputed from the
+    # stored staged events if an executor is lost).
+    rollup = stored.rollup.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_table(conversations.assignments_from_rollup(rollup), root, "intermediate", "int_conversation_assignments")
+        write_table(stored.facts, root, "marts", "fct_conversations")
+    finally:
+        rollup.unpersist()
     facts = read_table(spark, root, "marts", "fct_conversations")
+    write_table(
+        conversations.first_response_from_facts(facts), root, "intermediate", "int_conversation_first_response"
+    )
     messages = read_table(spark, root, "intermediate", "int_admin_messages")
     days = agents.agent_daily_activity(stored.spine, messages, facts, facts)
     write_table(days, root, "marts", "fct_agent_daily_activity")

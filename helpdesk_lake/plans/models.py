@@ -84,11 +84,14 @@ class SupportModels:
     def assignments(self) -> DataFrame:
         return conversations.assignment_summary(self.staged_parts, self.support)
 
+    @cached_property
+    def rollup(self) -> DataFrame:
+        """Per-conversation aggregate of the events, shared by facts and assignments."""
+        return conversations.conversation_part_rollup(self.staged_parts, self.support)
+
     @cached_property
     def facts(self) -> DataFrame:
-        return conversations.conversation_facts(
-            self.staged_conversations, self.staged_parts, self.support, self.cfg
-        )
+        return conversations.facts_from_rollup(self.staged_conversations, self.rollup, self.cfg)
 
     @cached_property
     def calendar(self) -> DataFrame:
