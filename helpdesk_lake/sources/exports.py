@@ -154,3 +154,14 @@ SELECT 'conversation_exports' AS table_name, count(*) AS n_rows FROM conversatio
 UNION ALL SELECT 'conversation_part_exports', count(*) FROM conversation_part_exports
 UNION ALL SELECT 'admins', count(*) FROM admins
 """
+
+
+def read_export_stream(
+    spark: SparkSession, landing_dir: str, schema: T.StructType, max_files_per_trigger: int = 16
+) -> DataFrame:
+    """Export batches landing as Parquet files in ``landing_dir``, read as a stream."""
+    return (
+        spark.readStream.schema(schema)
+        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .parquet(landing_dir)
+    )
