@@ -140,6 +140,11 @@ def resolution_time_weekly(facts: DataFrame) -> DataFrame:
     )
 
 
+def order_by_frt_band(df: DataFrame, cfg: SupportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Sort rows by band, fastest first, then no reply, then outbound, adding the display label."""
+    return df.withColumn("label", band_label(F.col("frt_bucket"), cfg)).orderBy(band_rank(F.col("frt_bucket"), cfg))
+
+
 def frt_distribution(facts: DataFrame, cfg: SupportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Support-scope conversations per FRT band with their share, in band order with labels.
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from helpdesk_lake.operators import agents, approx, audit, conversations, quality, reports, roster
 from helpdesk_lake.plans.marts import build_support_marts as _build_support_marts
 from helpdesk_lake.plans.models import SupportModels
+from helpdesk_lake.plans.notebook import notebook_analysis_run as _notebook_analysis_run
 from helpdesk_lake.session import shared_work_dir, use_utc
 from helpdesk_lake.sources import exports
 from helpdesk_lake.sources.calendar import calendar_days as _calendar_days
@@ -332,3 +333,11 @@ def build_support_marts(spark: SparkSession, data_dir: str) -> DataFrame:
         strict=False,
         show_reports=False,
     )
+
+
+def notebook_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The notebook run into a fresh folder: tables, checks reported, every view stored."""
+    m = _models(spark, data_dir)
+    return _notebook_analysis_run(
+        m.raw_conversations, m.raw_parts, m.admins, _run_dir(spark, "notebook_analysis_run")
+    )

@@ -133,6 +133,11 @@ def load_part_export(spark: SparkSession, root: str, fmt: str = "parquet") -> Da
     return read_export(spark, table_path(root, PART_EXPORT), PART_EXPORT_SCHEMA, fmt)
 
 
+def agent_roster(spark: SparkSession, rows: list[tuple]) -> DataFrame:
+    """An admins table from literal ``(admin_id, first_name, team, is_active)`` rows."""
+    return spark.createDataFrame(rows, ADMINS_SCHEMA)
+
+
 def load_admins(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
     """The admins table: one row per admin id."""
     return read_export(spark, table_path(root, ADMINS), ADMINS_SCHEMA, fmt)

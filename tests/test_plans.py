@@ -47,3 +47,16 @@ def test_scan_prunes_columns_for_narrow_reports(spark, data_root):
     plan = plan_text(spark, jobs.top_tags(spark, os.path.join(data_root, "sf0.01")))
     scans = [line for line in plan.splitlines() if line.startswith("ReadSchema")]
     assert scans and not any("waiting_since" in s for s in scans if "conversation_rating" not in s)
+
+
+def test_notebook_run_stores_every_view(spark, data_root, scratch):
+    from helpdesk_lake.plans.notebook import notebook_analysis_run
+
+    data = os.path.join(data_root, "sf0.01")
+    m = SupportModels.from_root(spark, data)
+    counts = {r.view_name: r.n_rows for r in notebook_analysis_run(
+        m.raw_conversations, m.raw_parts, m.admins, scratch).collect()}
+    assert counts["quality_report"] == 11 and counts["heatmap_matrix"] == 7 and counts["top_tags_10"] == 10
+    stored = sorted(map(tuple, read_table(spark, scratch, "views", "frt_distribution").collect()))
+    direct = sorted(map(tuple, jobs.frt_distribution(spark, data).collect()))
+    assert stored == direct
