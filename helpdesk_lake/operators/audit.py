@@ -1,4 +1,4 @@
-"""Audits of the raw exports and staged tables: versions, parse failures, references."""
+"""Audits of the raw exports and staged tables: versions, parse failures, referential integrity."""
 
 from __future__ import annotations
 
@@ -209,7 +209,7 @@ FROM kept_parts
 """
 
 
-def _reference_sql() -> tuple[str, str]:
+def _referential_sql() -> tuple[str, str]:
     from helpdesk_lake.functions.sql_text import with_ctes
     from helpdesk_lake.operators.conversations import FACT_CTES
 
@@ -260,4 +260,4 @@ FROM (
     return unknown, orphans
 
 
-UNKNOWN_ADMIN_IDS_SQL, ORPHAN_PARTS_CHECK_SQL = _reference_sql()
+UNKNOWN_ADMIN_IDS_SQL, ORPHAN_PARTS_CHECK_SQL = _referential_sql()

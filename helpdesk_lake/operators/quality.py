@@ -132,12 +132,12 @@ class QualityGateError(RuntimeError):
 def enforce_gate(gate: DataFrame) -> dict:
     """Collect the one-row gate and raise when it did not pass."""
     row = gate.first()
-    verdict = row.asDict() if row is not None else {"n_tests": 0, "total_failures": 0, "passed": True}
-    if not verdict["passed"]:
+    outcome = row.asDict() if row is not None else {"n_tests": 0, "total_failures": 0, "passed": True}
+    if not outcome["passed"]:
         raise QualityGateError(
-            f"{verdict['n_tests']} checks ran; failures total {verdict['total_failures']}"
+            f"{outcome["n_tests"]} checks ran; failures total {outcome["total_failures"]}"
         )
-    return verdict
+    return outcome
 
 
 # DuckDB statement of the eleven checks over the models built from the landed tables.

@@ -50,45 +50,46 @@ def build_support_marts(
     """
     spark: SparkSession = raw_conversations.sparkSession
     use_utc(spark)
+    schemas = {}
+
+    def store(df: DataFrame, layer: str, name: str) -> None:
+        write_table(df, root, layer, name)
+        schemas[name] = df.schema
+
+    def stored(layer: str, name: str) -> DataFrame:
+        return read_table(spark, root, layer, name, schemas.get(name))
+
     built = SupportModels(raw_conversations, raw_parts, admins, cfg, grid_start, as_of)
-    write_table(built.staged_conversations, root, "staging", "stg_conversations")
-    write_table(built.staged_parts, root, "staging", "stg_parts")
-    write_table(built.support, root, "marts", "dim_support_agents")
-    stg_c = read_table(spark, root, "staging", "stg_conversations")
-    stg_p = read_table(spark, root, "staging", "stg_parts")
-    support = read_table(spark, root, "marts", "dim_support_agents")
-
-    stored = built.with_tables(staged_conversations=stg_c, staged_parts=stg_p, support=support)
-    write_table(stored.messages, root, "intermediate", "int_admin_messages")
-    write_table(stored.calendar, root, "marts", "dim_date")
+    store(built.staged_conversations, "staging", "stg_conversations")
+    store(built.staged_parts, "staging", "stg_parts")
+    store(built.support, "marts", "dim_support_agents")
+    stg_c = stored("staging", "stg_conversations")
+    stg_p = stored("staging", "stg_parts")
+    support = stored("marts", "dim_support_agents")
+
+    stored_models = built.with_tables(staged_conversations=stg_c, staged_parts=stg_p, support=support)
+    store(stored_models.messages, "intermediate", "int_admin_messages")
+    store(stored_models.calendar, "marts", "dim_date")
     # One aggregate over the events feeds both the assignment table and the
     # fact table; it is kept for the two writes (and recomputed from the
     # stored staged events if an executor is lost).
-    rollup = stored.rollup.persist(StorageLevel.MEMORY_AND_DISK)
+    rollup = stored_models.rollup.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write_table(conversations.assignments_from_rollup(rollup), root, "intermediate", "int_conversation_assignments")
-        write_table(stored.facts, root, "marts", "fct_conversations")
+        store(conversations.assignments_from_rollup(rollup), "intermediate", "int_conversation_assignments")
+        store(stored_models.facts, "marts", "fct_conversations")
     finally:
         rollup.unpersist()
-    facts = read_table(spark, root, "marts", "fct_conversations")
-    write_table(
-        conversations.first_response_from_facts(facts), root, "intermediate", "int_conversation_first_response"
-    )
-    messages = read_table(spark, root, "intermediate", "int_admin_messages")
-    days = agents.agent_daily_activity(stored.spine, messages, facts, facts)
-    write_table(days, root, "marts", "fct_agent_daily_activity")
+    facts = stored("marts", "fct_conversations")
+    store(conversations.first_response_from_facts(facts), "intermediate", "int_conversation_first_response")
+    messages = stored("intermediate", "int_admin_messages")
+    days = agents.agent_daily_activity(stored_models.spine, messages, facts, facts)
+    store(days, "marts", "fct_agent_daily_activity")
 
     report = quality.quality_report(
-        facts,
-        stg_c,
-        stg_p,
-        read_table(spark, root, "intermediate", "int_conversation_first_response"),
-        support,
-        admins,
-        cfg,
+        facts, stg_c, stg_p, stored("intermediate", "int_conversation_first_response"), support, admins, cfg
     )
-    write_table(report, root, *QUALITY_TABLE)
-    stored_report = read_table(spark, root, *QUALITY_TABLE)
+    store(report, *QUALITY_TABLE)
+    stored_report = stored(*QUALITY_TABLE)
     if strict:
         quality.enforce_gate(quality.quality_gate(stored_report))
 
@@ -101,9 +102,7 @@ def build_support_marts(
             print(title)
             df.show(20, truncate=40)
 
-    counts = quality.table_row_counts(
-        {name: read_table(spark, root, layer, name) for layer, name in MART_LAYOUT}
-    )
+    counts = quality.table_row_counts({name: stored(layer, name) for layer, name in MART_LAYOUT})
     return counts.select("table_name", F.col("n_rows").cast("bigint"))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def layer_path(root: str, layer: str, name: str) -> str:
@@ -28,5 +29,9 @@ def write_table(
     return path
 
 
-def read_table(spark: SparkSession, root: str, layer: str, name: str) -> DataFrame:
-    return spark.read.parquet(layer_path(root, layer, name))
+def read_table(
+    spark: SparkSession, root: str, layer: str, name: str, schema: StructType | None = None
+) -> DataFrame:
+    """Read a stored table; passing the schema it was written with skips footer inference."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(layer_path(root, layer, name))
