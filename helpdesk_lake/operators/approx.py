@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from helpdesk_lake.operators.reports import scoped_facts, tag_counts
+from helpdesk_lake.operators.reports import tag_occurrences, scoped_facts
 
 
 def approx_weekly_frt_quantiles(facts: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -45,19 +47,28 @@ def approx_daily_conversations_touched(messages: DataFrame, lg_k: int = 14) -> D
     )
 
 
-def approx_top_tags(facts: DataFrame, min_share: float = 0.01) -> DataFrame:
+def approx_top_tags(facts: DataFrame, min_share: float = 0.01, max_items_tracked: int = 10_000) -> DataFrame:
     """Tags holding at least ``min_share`` of all support-scope tag occurrences.
 
-    Counts combine map-side, so the shuffle carries one row per task and
-    distinct tag, never the occurrences themselves; the counts are exact,
-    which is within any stated error bound.  The total is a window sum over
-    a one-row aggregate broadcast back onto the counts.
+    Counts come from Spark's ``approx_top_k`` frequent-items sketch: it
+    merges map-side, keeps at most ``max_items_tracked`` items per task
+    whatever the number of distinct tags, and its count error is at most
+    about 3.5 / ``max_items_tracked`` of all occurrences (0.035 % by
+    default).  Items are kept when their estimate reaches three quarters
+    of ``min_share``: every tag at or above the share is returned, and no
+    tag below half of it.  NULL names count as one item.
     """
-    counts = tag_counts(facts)
-    total = counts.agg(F.sum("nb_conversations").alias("_total"))
+    occurrences = tag_occurrences(facts)
+    k = int(math.ceil(2 / min_share))
+    summary = occurrences.agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.expr(f"approx_top_k(tag_name, {k}, {max_items_tracked})").alias("_top"),
+    )
+    items = summary.select("_n", F.explode("_top").alias("_t")).select(
+        F.col("_t.item").alias("tag_name"), F.col("_t.count").cast("bigint").alias("est_count"), "_n"
+    )
     return (
-        counts.crossJoin(F.broadcast(total))
-        .filter(F.col("nb_conversations") >= F.col("_total") * F.lit(min_share))
-        .select("tag_name", F.col("nb_conversations").alias("est_count"))
+        items.filter(F.col("est_count") >= F.col("_n") * F.lit(0.75 * min_share))
+        .select("tag_name", "est_count")
         .orderBy(F.col("est_count").desc(), F.col("tag_name").asc_nulls_last())
     )

@@ -135,7 +135,7 @@ def enforce_gate(gate: DataFrame) -> dict:
     outcome = row.asDict() if row is not None else {"n_tests": 0, "total_failures": 0, "passed": True}
     if not outcome["passed"]:
         raise QualityGateError(
-            f"{outcome["n_tests"]} checks ran; failures total {outcome["total_failures"]}"
+            f"{outcome['n_tests']} checks ran; failures total {outcome['total_failures']}"
         )
     return outcome
 

@@ -234,7 +234,7 @@ def peak_load_slot(facts: DataFrame, hours: int = 6) -> DataFrame:
     return top.select("day_iso", "day_name", "slot_start_hour", "nb_conversations")
 
 
-def _tag_occurrences(facts: DataFrame, *extra: str) -> DataFrame:
+def tag_occurrences(facts: DataFrame, *extra: str) -> DataFrame:
     """One row per tag-list element of support-scope conversations (repeats and NULL names kept)."""
     scope = scoped_facts(facts).filter(F.col("tag_names").isNotNull())
     return scope.select(*extra, F.explode("tag_names").alias("tag_name"))
@@ -242,7 +242,7 @@ def _tag_occurrences(facts: DataFrame, *extra: str) -> DataFrame:
 
 def tag_counts(facts: DataFrame) -> DataFrame:
     """Occurrences of every exact tag name on support-scope conversations."""
-    return _tag_occurrences(facts).groupBy("tag_name").agg(_n().alias("nb_conversations"))
+    return tag_occurrences(facts).groupBy("tag_name").agg(_n().alias("nb_conversations"))
 
 
 def top_tags(facts: DataFrame, k: int = 15) -> DataFrame:
@@ -275,7 +275,7 @@ def tag_share(facts: DataFrame, tag: str = "billing") -> DataFrame:
 def tag_weekly_volume(facts: DataFrame) -> DataFrame:
     """Tag occurrences per creation week on support conversations, all tags."""
     return (
-        _tag_occurrences(facts, "conversation_created_week")
+        tag_occurrences(facts, "conversation_created_week")
         .groupBy("conversation_created_week", "tag_name")
         .agg(_n().alias("nb_conversations"))
     )
@@ -283,7 +283,7 @@ def tag_weekly_volume(facts: DataFrame) -> DataFrame:
 
 def tag_csat(facts: DataFrame, cfg: SupportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per tag: occurrences, rated occurrences, mean rating (2 decimals), share positive."""
-    occ = _tag_occurrences(facts, "csat_rating", "has_csat")
+    occ = tag_occurrences(facts, "csat_rating", "has_csat")
     rated = F.col("has_csat")
     n_csat = count_true(rated)
     return occ.groupBy("tag_name").agg(

@@ -169,3 +169,21 @@ def test_approximate_aggregates_stay_within_bounds(spark):
     exact = {(r.admin_id, r.sent_date): r.nb_conversations_touched for r in agents.daily_messages(messages).collect()}
     for r in approx.approx_daily_conversations_touched(messages).collect():
         assert r.approx_conversations_touched == exact[(r.admin_id, r.sent_date)]
+
+
+def test_approx_top_tags_bounds_against_exact_counts(spark, data_root):
+    import os
+
+    from helpdesk_lake.plans.models import SupportModels as Models
+
+    facts = Models.from_root(spark, os.path.join(data_root, "sf0.01")).facts
+    exact = {r.tag_name: r.nb_conversations for r in reports.tag_counts(facts).collect()}
+    n = sum(exact.values())
+    got = {r.tag_name: r.est_count for r in approx.approx_top_tags(facts).collect()}
+    for tag, count in exact.items():
+        if count >= 0.01 * n:
+            assert tag in got
+        if count < 0.005 * n:
+            assert tag not in got
+    for tag, est in got.items():
+        assert abs(est - exact[tag]) <= 0.005 * n
