@@ -53,7 +53,7 @@ def check_min_rows(n: int) -> Column:
     return F.when(F.count(F.lit(1)) < n, F.lit(1)).otherwise(F.lit(0)).cast("bigint")
 
 
-def _checks_over(df: DataFrame, checks: list[tuple[str, Column]]) -> DataFrame:
+def _evaluate_checks(df: DataFrame, checks: list[tuple[str, Column]]) -> DataFrame:
     """Evaluate several checks over one table in a single aggregate, one row per check."""
     agg = df.agg(*[expr.alias(f"_c{i}") for i, (_, expr) in enumerate(checks)])
     pairs = F.array(
@@ -86,7 +86,7 @@ def quality_report(
 
     Each table is scanned by one aggregate holding all of its checks.
     """
-    fact_checks = _checks_over(
+    fact_checks = _evaluate_checks(
         facts,
         [
             ("fct_conversations.conversation_id is unique", check_unique("conversation_id")),
@@ -102,9 +102,9 @@ def quality_report(
         ],
     )
     others = [
-        _checks_over(staged_conversations, [("stg_conversations.conversation_id is unique", check_unique("conversation_id"))]),
-        _checks_over(staged_parts, [("stg_parts.part_id is unique", check_unique("part_id"))]),
-        _checks_over(
+        _evaluate_checks(staged_conversations, [("stg_conversations.conversation_id is unique", check_unique("conversation_id"))]),
+        _evaluate_checks(staged_parts, [("stg_parts.part_id is unique", check_unique("part_id"))]),
+        _evaluate_checks(
             responses,
             [("int_conversation_first_response.conversation_id is unique", check_unique("conversation_id"))],
         ),

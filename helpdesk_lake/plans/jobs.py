@@ -331,7 +331,7 @@ def build_support_marts(spark: SparkSession, data_dir: str) -> DataFrame:
         m.admins,
         _run_dir(spark, "support_marts"),
         strict=False,
-        show_reports=False,
+        show_reports=True,
     )
 
 

@@ -187,3 +187,34 @@ def test_approx_top_tags_bounds_against_exact_counts(spark, data_root):
             assert tag not in got
     for tag, est in got.items():
         assert abs(est - exact[tag]) <= 0.005 * n
+
+
+def test_approx_quantiles_and_distinct_counts_within_their_bounds(spark, data_root):
+    import math
+    import os
+
+    from helpdesk_lake.operators.conversations import admin_messages
+    from helpdesk_lake.plans.models import SupportModels as Models
+
+    m = Models.from_root(spark, os.path.join(data_root, "sf0.01"))
+    values = {}
+    for r in reports.scoped_facts(m.facts).filter("frt_minutes IS NOT NULL").select(
+        "conversation_created_week", "frt_minutes"
+    ).collect():
+        values.setdefault(r[0], []).append(r[1])
+    for r in approx.approx_weekly_frt_quantiles(m.facts).collect():
+        week = sorted(values[r.conversation_created_week])
+        n = len(week)
+        assert r.n == n
+        tol = math.ceil(0.01 * n)
+        for q, got in ((0.5, r.p50_frt_min), (0.9, r.p90_frt_min)):
+            target = math.ceil(q * n)
+            ranks = [i + 1 for i, v in enumerate(week) if v == got]
+            assert ranks and min(abs(k - target) for k in ranks) <= tol
+    exact = {(r.admin_id, r.sent_date): r.nb_conversations_touched for r in agents.daily_messages(m.messages).collect()}
+    for r in approx.approx_daily_conversations_touched(m.messages).collect():
+        e = exact[(r.admin_id, r.sent_date)]
+        if e < 20:
+            assert r.approx_conversations_touched == e
+        else:
+            assert abs(r.approx_conversations_touched - e) <= 0.05 * e
