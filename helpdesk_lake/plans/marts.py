@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,15 +69,10 @@ def build_support_marts(
     stored_models = built.with_tables(staged_conversations=stg_c, staged_parts=stg_p, support=support)
     store(stored_models.messages, "intermediate", "int_admin_messages")
     store(stored_models.calendar, "marts", "dim_date")
-    # One aggregate over the events feeds both the assignment table and the
-    # fact table; it is kept for the two writes (and recomputed from the
-    # stored staged events if an executor is lost).
-    rollup = stored_models.rollup.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        store(conversations.assignments_from_rollup(rollup), "intermediate", "int_conversation_assignments")
-        store(stored_models.facts, "marts", "fct_conversations")
-    finally:
-        rollup.unpersist()
+    # The assignment table reads assignment rows only (the filter reaches the
+    # Parquet scan); the fact table takes one fused aggregate over all events.
+    store(stored_models.assignments, "intermediate", "int_conversation_assignments")
+    store(stored_models.facts, "marts", "fct_conversations")
     facts = stored("marts", "fct_conversations")
     store(conversations.first_response_from_facts(facts), "intermediate", "int_conversation_first_response")
     messages = stored("intermediate", "int_admin_messages")

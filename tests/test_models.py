@@ -102,8 +102,8 @@ def test_assignment_history(spark):
     r = rows[0]
     assert (r.nb_assignments, r.nb_distinct_assignees, r.nb_support_assignments) == (4, 3, 2)
     assert (r.first_support_assignee_id, r.last_support_assignee_id, r.is_handled_by_support) == ("100", "101", True)
-    same = conversations.assignments_from_rollup(m.rollup).collect()
-    assert [tuple(x) for x in same] == [tuple(r)]
+    rollup = m.rollup.collect()[0]
+    assert (rollup.nb_assignments, rollup.first_support_assignee_id, rollup.last_support_assignee_id) == (4, "100", "101")
 
 
 def test_facts_counts_resolution_and_csat(spark):
