@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,52 +39,70 @@ def build_support_marts(
     as_of: dt.date | None = None,
     strict: bool = True,
     show_reports: bool = True,
+    max_concurrent_writes: int = 4,
 ) -> DataFrame:
     """Build the nine tables, replace them under ``root``, then check them.
 
     Staged parts and staged conversations are written first and read back,
     so later models scan stored Parquet instead of re-running deduplication;
     the fact table is read back for the agent-day fact and the checks.
-    Checks run after the tables are written, so a failing check leaves them in
-    place; in strict mode the run then raises.  Returns one
+    Tables that do not depend on each other are written together: their
+    jobs are submitted from a few threads and Spark's scheduler runs them side
+    by side.  Checks run after the tables are written, so a failing check
+    leaves them in place; in strict mode the run then raises.  Returns one
     ``(table_name, n_rows)`` row per stored table.
     """
     spark: SparkSession = raw_conversations.sparkSession
     use_utc(spark)
     schemas = {}
 
-    def store(df: DataFrame, layer: str, name: str) -> None:
-        write_table(df, root, layer, name)
-        schemas[name] = df.schema
+    def store_all(tables: list[tuple[DataFrame, str, str]]) -> None:
+        """Write independent tables; their jobs are submitted together so small stages overlap."""
+        for df, _layer, name in tables:
+            schemas[name] = df.schema
+        with ThreadPoolExecutor(max_workers=min(len(tables), max_concurrent_writes)) as pool:
+            for done in [pool.submit(write_table, df, root, layer, name) for df, layer, name in tables]:
+                done.result()
 
     def stored(layer: str, name: str) -> DataFrame:
         return read_table(spark, root, layer, name, schemas.get(name))
 
     built = SupportModels(raw_conversations, raw_parts, admins, cfg, grid_start, as_of)
-    store(built.staged_conversations, "staging", "stg_conversations")
-    store(built.staged_parts, "staging", "stg_parts")
-    store(built.support, "marts", "dim_support_agents")
+    store_all(
+        [
+            (built.staged_conversations, "staging", "stg_conversations"),
+            (built.staged_parts, "staging", "stg_parts"),
+            (built.support, "marts", "dim_support_agents"),
+            (built.calendar, "marts", "dim_date"),
+        ]
+    )
     stg_c = stored("staging", "stg_conversations")
     stg_p = stored("staging", "stg_parts")
     support = stored("marts", "dim_support_agents")
 
     stored_models = built.with_tables(staged_conversations=stg_c, staged_parts=stg_p, support=support)
-    store(stored_models.messages, "intermediate", "int_admin_messages")
-    store(stored_models.calendar, "marts", "dim_date")
     # The assignment table reads assignment rows only (the filter reaches the
     # Parquet scan); the fact table takes one fused aggregate over all events.
-    store(stored_models.assignments, "intermediate", "int_conversation_assignments")
-    store(stored_models.facts, "marts", "fct_conversations")
+    store_all(
+        [
+            (stored_models.messages, "intermediate", "int_admin_messages"),
+            (stored_models.assignments, "intermediate", "int_conversation_assignments"),
+            (stored_models.facts, "marts", "fct_conversations"),
+        ]
+    )
     facts = stored("marts", "fct_conversations")
-    store(conversations.first_response_from_facts(facts), "intermediate", "int_conversation_first_response")
     messages = stored("intermediate", "int_admin_messages")
-    days = agents.agent_daily_activity(stored_models.spine, messages, facts, facts)
-    store(days, "marts", "fct_agent_daily_activity")
+    store_all(
+        [
+            (conversations.first_response_from_facts(facts), "intermediate", "int_conversation_first_response"),
+            (agents.agent_daily_activity(stored_models.spine, messages, facts, facts), "marts", "fct_agent_daily_activity"),
+        ]
+    )
 
     report = quality.quality_report(
         facts, stg_c, stg_p, stored("intermediate", "int_conversation_first_response"), support, admins, cfg
     )
-    store(report, *QUALITY_TABLE)
+    store_all([(report, *QUALITY_TABLE)])
     stored_report = stored(*QUALITY_TABLE)
     if strict:
         quality.enforce_gate(quality.quality_gate(stored_report))
