@@ -545,7 +545,8 @@ HEATMAP_MATRIX_SQL = with_ctes(
     _R,
     "SELECT d.day_iso, d.day_label, "
     + ", ".join(
-        f"coalesce(sum(CASE WHEN hour(f.conversation_created_at) = {h} THEN 1 END), 0) AS h{h}" for h in range(24)
+        f"CAST(coalesce(sum(CASE WHEN hour(f.conversation_created_at) = {h} THEN 1 END), 0) AS BIGINT) AS h{h}"
+        for h in range(24)
     )
     + """
 FROM (VALUES (1, 'Lun'), (2, 'Mar'), (3, 'Mer'), (4, 'Jeu'), (5, 'Ven'), (6, 'Sam'), (7, 'Dim')) d(day_iso, day_label)
