@@ -57,19 +57,23 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest version of each conversation, typed: UTC times, assignee, rating and tags."""
     return _models(spark, data_dir).staged_conversations
 
 
 def stage_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest version of each event, typed: UTC times, author, assignment target and kind flags."""
     return _models(spark, data_dir).staged_parts
 
 
 def export_version_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per export: stored rows, NULL ids, exact repeats, distinct ids and superseded versions."""
     m = _models(spark, data_dir)
     return audit.export_version_audit(m.raw_conversations, m.raw_parts)
 
 
 def lenient_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per leniently parsed time column: kept versions with text, and those that did not parse."""
     m = _models(spark, data_dir)
     return audit.lenient_parse_failures(m.raw_conversations, m.raw_parts)
 
@@ -77,26 +81,32 @@ def lenient_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 # Conversation models -------------------------------------------------------
 
 def admin_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Human admin messages with send-time calendar fields (ISO week, weekday, hour)."""
     return _models(spark, data_dir).messages
 
 
 def first_agent_reply(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time and author of the earliest human admin message per conversation."""
     return conversations.first_agent_reply(_models(spark, data_dir).staged_parts)
 
 
 def message_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Admin, customer and total messages per conversation."""
     return conversations.message_counts(_models(spark, data_dir).staged_parts)
 
 
 def last_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time and author of the latest close per conversation, even after a reopen."""
     return conversations.last_close(_models(spark, data_dir).staged_parts)
 
 
 def first_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First response time per conversation, with outbound detection, band and SLA flag."""
     return _models(spark, data_dir).responses
 
 
 def assignment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assignment history per conversation and whether the support team ever held it."""
     return _models(spark, data_dir).assignments
 
 
@@ -108,15 +118,18 @@ def conversation_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scoped_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table limited to the support scope, as the dashboard filters it."""
     return reports.scoped_facts(_models(spark, data_dir).facts)
 
 
 def orphan_parts_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events whose conversation is missing, and events without a conversation id."""
     m = _models(spark, data_dir)
     return audit.orphan_parts_check(m.staged_conversations, m.staged_parts)
 
 
 def unknown_admin_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Admin ids seen in the exports but missing from the admins table, with their activity."""
     m = _models(spark, data_dir)
     return audit.unknown_admin_ids(m.staged_conversations, m.staged_parts, m.admins)
 
@@ -124,6 +137,7 @@ def unknown_admin_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 # Agents ----------------------------------------------------------------------
 
 def support_agents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The support-team dimension: admins whose team is exactly the support team."""
     return _models(spark, data_dir).support
 
 
@@ -134,18 +148,22 @@ def calendar_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def agent_day_spine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every active support agent times every day of the reporting grid."""
     return _models(spark, data_dir).spine
 
 
 def daily_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages and distinct conversations per admin and send date."""
     return agents.daily_messages(_models(spark, data_dir).messages)
 
 
 def daily_first_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First replies per responder and reply date: count, mean and median FRT, SLA share."""
     return agents.daily_first_response(_models(spark, data_dir).responses)
 
 
 def daily_csat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings per rated teammate and rating date: count, mean and share positive."""
     return agents.daily_csat(_models(spark, data_dir).facts)
 
 
@@ -157,31 +175,37 @@ def agent_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def agent_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per support first name: first replies, median FRT, SLA share, ratings and CSAT shares."""
     m = _models(spark, data_dir)
     return agents.agent_scorecard(m.facts, m.support)
 
 
 def agent_scorecard_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The agent scorecard per admin id, so namesakes stay apart."""
     m = _models(spark, data_dir)
     return agents.agent_scorecard(m.facts, m.support, by="admin_id")
 
 
 def agent_scorecard_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The agent scorecard with its percentages graded good, warning or bad."""
     m = _models(spark, data_dir)
     return agents.agent_scorecard_status(agents.agent_scorecard(m.facts, m.support))
 
 
 def agent_message_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per support first name: distinct conversations messaged and messages sent."""
     m = _models(spark, data_dir)
     return agents.agent_message_coverage(m.messages, m.support)
 
 
 def agent_workload_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each support agent's share of the conversations the team messaged."""
     m = _models(spark, data_dir)
     return agents.agent_workload_share(agents.agent_message_coverage(m.messages, m.support))
 
 
 def agent_weekly_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First-responder figures per support agent and creation week."""
     m = _models(spark, data_dir)
     return agents.agent_weekly_scorecard(m.facts, m.support)
 
@@ -194,119 +218,147 @@ def frt_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def frt_distribution_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First-response band distribution per creation week in support scope."""
     return reports.frt_distribution_weekly(_models(spark, data_dir).facts)
 
 
 def weekly_kpi_banner(spark: SparkSession, data_dir: str) -> DataFrame:
+    """KPI banner for the latest support week and the week before."""
     return reports.weekly_kpi_banner(_models(spark, data_dir).facts)
 
 
 def weekly_kpi_banner_inbound(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The KPI banner over inbound conversations, with whole-minute resolution."""
     return reports.weekly_kpi_banner(_models(spark, data_dir).facts, inbound=True)
 
 
 def weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly volume, SLA share, CSAT positive among rated, and median FRT."""
     return reports.weekly_trend(_models(spark, data_dir).facts)
 
 
 def weekly_trend_inbound(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly trend over inbound conversations, without the median."""
     return reports.weekly_trend(_models(spark, data_dir).facts, inbound=True)
 
 
 def sla_breach_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weeks whose SLA share falls below the 70 percent target."""
     return reports.sla_breach_weeks(reports.weekly_trend(_models(spark, data_dir).facts))
 
 
 def resolution_time_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closed conversations and median resolution minutes per creation week."""
     return reports.resolution_time_weekly(_models(spark, data_dir).facts)
 
 
 def activity_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Support conversations opened per weekday and hour over the last 28 days of data."""
     return reports.activity_heatmap(_models(spark, data_dir).facts)
 
 
 def activity_heatmap_all_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Support conversations opened per weekday and hour over all data."""
     return reports.activity_heatmap(_models(spark, data_dir).facts, last_days=None)
 
 
 def heatmap_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The all-time heatmap as seven weekday rows by 24 hour columns, zero-filled."""
     facts = _models(spark, data_dir).facts
     return reports.heatmap_matrix(reports.activity_heatmap(facts, last_days=None))
 
 
 def peak_load_slot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Busiest weekday and six-hour slot by support conversations opened."""
     return reports.peak_load_slot(_models(spark, data_dir).facts)
 
 
 def top_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifteen most frequent tag names on support conversations."""
     return reports.top_tags(_models(spark, data_dir).facts, k=15)
 
 
 def top_tags_10(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most frequent tag names on support conversations."""
     return reports.top_tags(_models(spark, data_dir).facts, k=10)
 
 
 def tag_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of the billing tag and their share of all support conversations."""
     return reports.tag_share(_models(spark, data_dir).facts)
 
 
 def tag_weekly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tag occurrences per creation week, for topic trends."""
     return reports.tag_weekly_volume(_models(spark, data_dir).facts)
 
 
 def tag_csat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tag: occurrences, rated occurrences, mean rating and share positive."""
     return reports.tag_csat(_models(spark, data_dir).facts)
 
 
 def weekday_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inbound support conversations per weekday: volume, SLA and CSAT shares, French labels."""
     return reports.weekday_performance(_models(spark, data_dir).facts)
 
 
 def csat_response_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many inbound support conversations were rated, and the share."""
     return reports.csat_response_rate(_models(spark, data_dir).facts)
 
 
 def csat_response_by_frt_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating response rate per first-response band, to expose non-response bias."""
     return reports.csat_response_by_frt_band(_models(spark, data_dir).facts)
 
 
 def csat_by_frt_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rated inbound conversations per band: count, mean rating, positive/negative/neutral shares."""
     return reports.csat_by_frt_band(_models(spark, data_dir).facts)
 
 
 def frt_csat_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of first-response minutes and rating on rated inbound conversations."""
     return reports.frt_csat_correlation(_models(spark, data_dir).facts)
 
 
 def worst_rated_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five newest conversations rated 1, in any scope, for team debriefs."""
     return reports.worst_rated_conversations(_models(spark, data_dir).facts)
 
 
 def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-row headline: conversations, rated share, median FRT and SLA share."""
     return reports.headline_kpis(_models(spark, data_dir).facts)
 
 
 def csat_remarks_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rated support conversations with a written remark, newest rating first."""
     return reports.csat_remarks_feed(_models(spark, data_dir).facts)
 
 
 # Approximate aggregates ----------------------------------------------------
 
 def approx_weekly_frt_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch-based weekly median and 90th percentile of FRT minutes."""
     return approx.approx_weekly_frt_quantiles(_models(spark, data_dir).facts)
 
 
 def approx_daily_conversations_touched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact messages and an HLL estimate of conversations per admin and day."""
     return approx.approx_daily_conversations_touched(_models(spark, data_dir).messages)
 
 
 def approx_top_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tags above one percent of occurrences, from a frequent-items sketch."""
     return approx.approx_top_tags(_models(spark, data_dir).facts)
 
 
 # Checks and the full refresh -------------------------------------------------
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eleven data checks as failure counts, where zero passes."""
     m = _models(spark, data_dir)
     return quality.quality_report(
         m.facts, m.staged_conversations, m.staged_parts, m.responses, m.support, m.admins, m.cfg
@@ -314,6 +366,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-row outcome of the checks: how many ran, total failures, whether all passed."""
     return quality.quality_gate(quality_report(spark, data_dir))
 
 
