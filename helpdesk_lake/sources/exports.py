@@ -7,8 +7,7 @@ by name and must exist, and a missing input is an error.
 
 from __future__ import annotations
 
-import os
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -66,18 +65,6 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def _check_exists(spark: SparkSession, path: str) -> None:
-    if "://" not in path and not path.startswith("file:"):
-        if not os.path.exists(path):
-            raise FileNotFoundError(f"input not found: {path}")
-        return
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        raise FileNotFoundError(f"input not found: {path}")
-
-
 def conform(df: DataFrame, schema: T.StructType, source: str = "input") -> DataFrame:
     """Select the declared columns by name, cast to their declared types.
 
@@ -107,19 +94,23 @@ def read_export(
     one task; stage to Parquet early).  Values are read as text and cast, so
     nothing is inferred.
     """
-    _check_exists(spark, path)
-    if fmt == "parquet":
-        raw = spark.read.parquet(path)
-    elif fmt == "csv":
-        raw = (
-            spark.read.option("header", True)
-            .option("escape", '"')
-            .option("multiLine", multi_line)
-            .option("mode", "FAILFAST")
-            .csv(path)
-        )
-    else:
+    if fmt not in ("parquet", "csv"):
         raise ValueError(f"unsupported format {fmt!r}")
+    try:
+        if fmt == "parquet":
+            raw = spark.read.parquet(path)
+        else:
+            raw = (
+                spark.read.option("header", True)
+                .option("escape", '"')
+                .option("multiLine", multi_line)
+                .option("mode", "FAILFAST")
+                .csv(path)
+            )
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            raise FileNotFoundError(f"input not found: {path}") from err
+        raise
     return conform(raw, schema, source=path)
 
 
