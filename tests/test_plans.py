@@ -60,3 +60,26 @@ def test_notebook_run_stores_every_view(spark, data_root, scratch):
     stored = sorted(map(tuple, read_table(spark, scratch, "views", "frt_distribution").collect()))
     direct = sorted(map(tuple, jobs.frt_distribution(spark, data).collect()))
     assert stored == direct
+
+
+def test_event_rollup_combines_map_side(spark, data_root):
+    plan = plan_text(spark, SupportModels.from_root(spark, os.path.join(data_root, "sf0.01")).facts)
+    # Partial aggregates run before the exchange on conversation_id, so a conversation holding a
+    # large share of all events is reduced in every task before it is shuffled.
+    assert "partial_min" in plan and "partial_count" in plan
+    assert "Partial" in plan  # the version dedupe keeps one row per id in each task
+
+
+def test_a_conversation_with_a_third_of_all_events(spark):
+    from tests.builders import conversation, frames, part, ts
+
+    convs = [conversation(i, ts("2025-10-06", "09:00:00.000")) for i in range(1, 21)]
+    parts = [part(1000 + n, 1, ts("2025-10-06", f"10:{n % 60:02d}:00.000"), author_type="user", author_id="u")
+             for n in range(60)]
+    parts += [part(2000 + i, i, ts("2025-10-06", "09:05:00.000")) for i in range(1, 21) for _ in range(1)]
+    parts += [part(3000 + n, 2 + n % 19, ts("2025-10-06", "11:00:00.000"), author_type="user", author_id="v")
+              for n in range(100)]
+    c, p, a = frames(spark, convs, parts)
+    facts = {r.conversation_id: r for r in SupportModels(c, p, a).facts.collect()}
+    assert facts[1].nb_customer_messages == 60 and facts[1].frt_seconds == 300
+    assert sum(r.nb_messages_total for r in facts.values()) == 180
