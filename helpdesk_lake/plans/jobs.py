@@ -12,7 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from helpdesk_lake.operators import agents, approx, audit, conversations, quality, reports, roster
+from helpdesk_lake.operators import agents, approx, audit, conversations, quality, reports
 from helpdesk_lake.plans.marts import build_support_marts as _build_support_marts
 from helpdesk_lake.plans.models import SupportModels
 from helpdesk_lake.plans.notebook import notebook_analysis_run as _notebook_analysis_run

@@ -2,10 +2,7 @@
 
 import datetime as dt
 
-import pytest
-from pyspark.sql import functions as F
-
-from helpdesk_lake.operators import agents, conversations, roster, staging
+from helpdesk_lake.operators import conversations, roster
 from helpdesk_lake.plans.models import SupportModels
 from tests.builders import conversation, frames, part, ts
 

@@ -2,11 +2,9 @@
 
 import datetime as dt
 
-import pytest
 from pyspark.sql import functions as F
 
 from helpdesk_lake.operators import agents, approx, reports
-from helpdesk_lake.operators.conversations import FACT_COLUMNS
 from helpdesk_lake.plans.models import SupportModels
 from tests.builders import conversation, frames, part, ts
 
@@ -193,7 +191,6 @@ def test_approx_quantiles_and_distinct_counts_within_their_bounds(spark, data_ro
     import math
     import os
 
-    from helpdesk_lake.operators.conversations import admin_messages
     from helpdesk_lake.plans.models import SupportModels as Models
 
     m = Models.from_root(spark, os.path.join(data_root, "sf0.01"))
