@@ -215,3 +215,23 @@ def test_approx_quantiles_and_distinct_counts_within_their_bounds(spark, data_ro
             assert r.approx_conversations_touched == e
         else:
             assert abs(r.approx_conversations_touched - e) <= 0.05 * e
+
+
+def test_one_row_reports_on_empty_input(spark):
+    c, p, a = frames(spark, [], [])
+    facts = SupportModels(c, p, a).facts
+    assert tuple(reports.headline_kpis(facts).first()) == (0, 0, None, None, None)
+    assert tuple(reports.csat_response_rate(facts).first()) == (0, 0, None)
+    assert tuple(reports.tag_share(facts).first()) == ("billing", 0, 0, None)
+    assert tuple(reports.frt_csat_correlation(facts).first()) == (None, 0)
+    assert reports.peak_load_slot(facts).count() == 0
+    assert reports.frt_distribution(facts).count() == 0
+    assert approx.approx_top_tags(facts).count() == 0
+    m = reports.heatmap_matrix(reports.activity_heatmap(facts, last_days=None)).collect()
+    assert len(m) == 7 and all(sum(r[2:]) == 0 for r in m)
+
+
+def test_empty_grid_when_as_of_precedes_start(spark):
+    c, p, a = frames(spark, [], [])
+    m = SupportModels(c, p, a, grid_start=dt.date(2025, 10, 5), as_of=dt.date(2025, 10, 1))
+    assert m.spine.count() == 0
