@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from helpdesk_lake.functions.metrics import count_true
@@ -96,41 +96,52 @@ def lenient_parse_failures(conversation_raw: DataFrame, part_raw: DataFrame) ->
     return conv_rows.unionByName(part_rows)
 
 
+def _mention(admin_id: Column, conversation_id: Column, seen_at: Column, is_msg: Column, is_asg: Column) -> Column:
+    """One candidate mention of an admin id."""
+    return F.struct(
+        admin_id.alias("admin_id"),
+        conversation_id.alias("conversation_id"),
+        seen_at.cast("timestamp").alias("seen_at"),
+        is_msg.alias("is_msg"),
+        is_asg.alias("is_asg"),
+    )
+
+
 def unknown_admin_ids(
     conversations: DataFrame, parts: DataFrame, admins: DataFrame
 ) -> DataFrame:
     """Admin ids seen as authors, assignment targets, final assignees or rated teammates
     that the admins table lacks, with their activity.
 
-    All mentions are unioned into one narrow table, known ids are removed by a
-    broadcast anti-join, and a single aggregate per id gives the figures.
+    Each table yields its mentions in one pass (an array of candidate structs,
+    exploded), known ids are removed by a broadcast anti-join, and a single
+    aggregate per id gives the figures.
     """
-    msg = F.col("is_message") & F.col("is_admin")
-    authored = parts.filter(F.col("is_admin")).select(
-        F.col("author_id").alias("admin_id"),
-        F.when(msg, F.col("conversation_id")).alias("conversation_id"),
-        F.when(msg, F.col("created_at")).alias("seen_at"),
-        F.coalesce(msg, F.lit(False)).alias("is_msg"),
-        F.lit(False).alias("is_asg"),
-    )
-    assigned = parts.filter(F.col("is_assignment") & (F.col("assigned_to_type") == "admin")).select(
-        F.col("assigned_to_id").alias("admin_id"),
-        "conversation_id",
-        F.col("created_at").alias("seen_at"),
-        F.lit(False).alias("is_msg"),
-        F.lit(True).alias("is_asg"),
-    )
-    none_ts = F.lit(None).cast("timestamp")
-    final = conversations.filter(F.col("final_assignee_type") == "admin").select(
-        F.col("final_assignee_id").alias("admin_id"), "conversation_id", none_ts.alias("seen_at"),
-        F.lit(False).alias("is_msg"), F.lit(False).alias("is_asg"),
+    msg = F.coalesce(F.col("is_message") & F.col("is_admin"), F.lit(False))
+    no, yes = F.lit(False), F.lit(True)
+    event_mentions = F.array(
+        F.when(
+            F.col("is_admin"),
+            _mention(F.col("author_id"), F.when(msg, F.col("conversation_id")), F.when(msg, F.col("created_at")), msg, no),
+        ),
+        F.when(
+            F.col("is_assignment") & (F.col("assigned_to_type") == "admin"),
+            _mention(F.col("assigned_to_id"), F.col("conversation_id"), F.col("created_at"), no, yes),
+        ),
     )
-    rated = conversations.select(
-        F.col("csat_rated_teammate_id").alias("admin_id"), "conversation_id", none_ts.alias("seen_at"),
-        F.lit(False).alias("is_msg"), F.lit(False).alias("is_asg"),
+    no_time = F.lit(None)
+    conversation_mentions = F.array(
+        F.when(
+            F.col("final_assignee_type") == "admin",
+            _mention(F.col("final_assignee_id"), F.col("conversation_id"), no_time, no, no),
+        ),
+        _mention(F.col("csat_rated_teammate_id"), F.col("conversation_id"), no_time, no, no),
     )
-    mentions = authored.unionByName(assigned).unionByName(final).unionByName(rated).filter(
-        F.col("admin_id").isNotNull()
+    mentions = (
+        parts.select(F.explode(event_mentions).alias("m"))
+        .unionByName(conversations.select(F.explode(conversation_mentions).alias("m")))
+        .select("m.*")
+        .filter(F.col("admin_id").isNotNull())
     )
     known = bounded_broadcast(admins.select("admin_id").distinct())
     unknown = mentions.join(known, "admin_id", "left_anti")
