@@ -360,8 +360,10 @@ def approx_top_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eleven data checks as failure counts, where zero passes."""
     m = _models(spark, data_dir)
+    # The fact table carries the first-response rows, so the events are aggregated once.
+    responses = conversations.first_response_from_facts(m.facts)
     return quality.quality_report(
-        m.facts, m.staged_conversations, m.staged_parts, m.responses, m.support, m.admins, m.cfg
+        m.facts, m.staged_conversations, m.staged_parts, responses, m.support, m.admins, m.cfg
     )
 
 
