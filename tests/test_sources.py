@@ -46,3 +46,19 @@ def test_calendar_range(spark):
     rows = calendar_days(spark).collect()
     assert len(rows) == 2556
     assert rows[0].date_day.isoformat() == "2021-01-01" and rows[-1].date_day.isoformat() == "2027-12-31"
+
+
+def test_csv_exports_build_the_same_facts(spark, data_root, scratch):
+    from helpdesk_lake.plans.models import SupportModels
+
+    root = os.path.join(data_root, "sf0.001")
+    for name in (exports.CONVERSATION_EXPORT, exports.PART_EXPORT, exports.ADMINS):
+        spark.read.parquet(exports.table_path(root, name)).write.option("header", True).option(
+            "escape", '"'
+        ).csv(exports.table_path(scratch, name))
+    from_csv = SupportModels.from_root(spark, scratch, fmt="csv")
+    from_parquet = SupportModels.from_root(spark, root)
+    for model in ("staged_parts", "facts"):
+        a = sorted(map(tuple, getattr(from_csv, model).collect()), key=repr)
+        b = sorted(map(tuple, getattr(from_parquet, model).collect()), key=repr)
+        assert a == b, model
