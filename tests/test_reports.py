@@ -235,3 +235,17 @@ def test_empty_grid_when_as_of_precedes_start(spark):
     c, p, a = frames(spark, [], [])
     m = SupportModels(c, p, a, grid_start=dt.date(2025, 10, 5), as_of=dt.date(2025, 10, 1))
     assert m.spine.count() == 0
+
+
+def test_order_by_frt_band_and_literal_roster(spark):
+    from helpdesk_lake.sources.exports import agent_roster
+
+    bands = ["outbound", "over_1_day", "under_1_min", "no_admin_reply", "under_5_min"]
+    df = spark.createDataFrame([(b,) for b in bands], "frt_bucket string")
+    rows = reports.order_by_frt_band(df).collect()
+    assert [r.frt_bucket for r in rows] == ["under_1_min", "under_5_min", "over_1_day", "no_admin_reply", "outbound"]
+    assert [r.label for r in rows][0] == "<1min"
+    # A made-up two-person roster.
+    roster_df = agent_roster(spark, [("1", "Ana", "Support", True), ("2", "Bo", "Sales", False)])
+    assert roster_df.schema.fieldNames() == ["admin_id", "first_name", "team", "is_active"]
+    assert roster_df.count() == 2
