@@ -248,3 +248,9 @@ def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"),
     )
+
+
+def encode_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Each document's id, source and token ids, ready for training."""
+    file = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+    return with_token_ids(docs, file).select("doc_id", "source", F.floor(F.octet_length("token_ids") / 4).alias("n_tokens"), "token_ids")
