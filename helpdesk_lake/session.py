@@ -21,17 +21,11 @@ def shared_work_dir(spark: SparkSession) -> str:
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint dir).  Jobs
     that keep state or cut lineage write below it, never to a machine-local
     temporary folder.  When the session names none, a folder inside the
-    session's warehouse (shared storage on a cluster) is set as the
-    checkpoint dir and used.
+    session's warehouse (shared storage on a cluster) becomes the context's
+    checkpoint dir.
     """
-    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
-    if conf_dir:
-        return conf_dir.rstrip("/")
-    ctx_dir = spark.sparkContext.getCheckpointDir()
-    if ctx_dir:
-        return ctx_dir.rstrip("/")
-    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-    chosen = f"{warehouse}/_helpdesk_lake_work"
-    spark.conf.set("spark.checkpoint.dir", chosen)
-    spark.sparkContext.setCheckpointDir(chosen)
-    return chosen
+    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not named:
+        named = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_helpdesk_lake_work"
+        spark.sparkContext.setCheckpointDir(named)
+    return named.rstrip("/")
