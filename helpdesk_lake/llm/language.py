@@ -82,7 +82,7 @@ def spell(block: tb.Block, begin: np.ndarray, length: np.ndarray, pieces: np.nda
     index, found, hashes = pd.Index(pieces), [], np.zeros_like(letters)
     for size in range(1, min(LONGEST_PIECE, longest) + 1):
         hashes = hashes[:, : longest - size + 1] * _BASE + letters[:, size - 1 :]
-        at = np.full(hashes.shape, -1, dtype=np.int64)
+        at = np.full(hashes.shape, -1, dtype=np.int32)
         inside = np.arange(hashes.shape[1]) + size <= length[:, None]
         at[inside] = index.get_indexer(hashes[inside])
         if size == 1:

@@ -23,7 +23,7 @@ from helpdesk_lake.llm.storage import read_table
 from helpdesk_lake.llm.training import fold, labelled_sample
 
 BUCKETS = 1 << 20
-SAMPLE_PER_CLASS = 3000
+SAMPLE_PER_CLASS = 1500
 HELD_OUT_FOLD, FOLDS = 2, 4
 THRESHOLD = 0.7
 
@@ -86,12 +86,15 @@ def fit(texts: list[str], labels: np.ndarray, cost: float = 1.0, epochs: int = 2
     apart = order[: len(order) // 4] if len(order) >= 40 else order
     fitted = order[len(order) // 4 :] if len(order) >= 40 else order
     model = _support_vectors([texts[i] for i in fitted], labels[fitted], cost, epochs, rng)
-    slope, shift = _logistic(margins(model, [texts[i] for i in apart]), labels[apart])
+    unseen = tb.text_blocks(pd.Series([texts[i] for i in apart], dtype=object))
+    slope, shift = _logistic(np.concatenate([margins(model, part) for part in unseen]), labels[apart])
     return model._replace(slope=slope, shift=shift)
 
 
 def _support_vectors(texts, labels, cost, epochs, rng) -> QualityModel:
-    buckets, starts = features(texts)
+    parts = [features(part) for part in tb.text_blocks(pd.Series(texts, dtype=object))]
+    buckets = np.concatenate([part[0].astype(np.int32) for part in parts])
+    starts = tb.offsets(np.concatenate([np.diff(part[1]) for part in parts]))
     good = labels[tb.owners(starts)] == 1
     in_good = 1 + np.bincount(buckets[good], minlength=BUCKETS)
     in_poor = 1 + np.bincount(buckets[~good], minlength=BUCKETS)
