@@ -18,7 +18,7 @@ import numpy as np
 import pandas as pd
 
 OTHER, LETTER, NUMBER, SPACE = 0, 1, 2, 3
-BLOCK_CHARS = 1_000_000
+BLOCK_CHARS = 300_000
 
 
 class Block(NamedTuple):
