@@ -44,15 +44,21 @@ def _tokenizer(content: str) -> tuple[Tokenizer, dict[int, list[int]]]:
 
 
 def encode_chunks(content: str, texts: list[str]) -> list[np.ndarray]:
-    """Encode texts by their distinct chunks between white space.
+    """Encode texts by their distinct chunks, each of which goes through the tokenizer once.
 
-    For vocabularies that drop white space and never join across it; each
-    distinct chunk then goes through the tokenizer once.
+    For vocabularies that drop white space and never join across it, nor across
+    the border between a Latin letter and a full stop or comma: chunks end there.
     """
     tokenizer, known = _tokenizer(content)
     block, whole = tb.code_points(texts), "".join(texts)
-    blank = np.isin(block.codes, [9, 10, 13, 32])
-    begin = tb.run_starts(blank, block.starts)
+    blank = (block.codes == 32) | (block.codes == 10) | (block.codes == 9) | (block.codes == 13)
+    starts_here = np.zeros(len(block.codes), dtype=bool)
+    starts_here[tb.run_starts(blank, block.starts)] = True
+    # Only after Latin letters that stay one letter in lower case; others may end in a mark that joins the stop.
+    before = block.codes[:-1]
+    stops = (block.codes[1:] == ord(".")) | (block.codes[1:] == ord(","))
+    starts_here[1:] |= stops & (before < 0x250) & (before != 0x130) & (tb.character_classes()[before] == tb.LETTER)
+    begin = np.flatnonzero(starts_here)
     length = np.diff(begin, append=len(block.codes))
     hashes, kept = tb.hash_runs(block.codes, begin, length), ~blank[begin]
     begin, length = begin[kept], length[kept]
@@ -64,7 +70,7 @@ def encode_chunks(content: str, texts: list[str]) -> list[np.ndarray]:
     keys = distinct.tolist()
     new = [i for i, key in enumerate(keys) if key not in known]
     chunks = [whole[begin[first[i]] : begin[first[i]] + length[first[i]]] for i in new]
-    for i, found in zip(new, tokenizer.encode_batch(chunks, add_special_tokens=False), strict=True):
+    for i, found in zip(new, tokenizer.encode_batch_fast(chunks, add_special_tokens=False), strict=True):
         known[keys[i]] = found.ids
     tokens = [known[key] for key in keys]
     flat = np.fromiter(chain.from_iterable(tokens), dtype=np.uint32)

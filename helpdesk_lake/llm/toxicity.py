@@ -24,7 +24,11 @@ from helpdesk_lake.llm.training import fold, labelled_sample
 WINDOW, STRIDE = 32, 16
 LONGEST_WORD = 24
 CHARACTER_BUCKETS = 512
+#: Sampled texts that must share a word for it to have an embedding.
 SHARED_BY = 8
+#: Windows of each text that it is trained on.
+STRONGEST = 2
+LEAST_STEPS = 250
 SAMPLE_PER_CLASS = 700
 HELD_OUT_FOLD, FOLDS = 0, 5
 ENCODED_AT_ONCE = 8192
@@ -99,7 +103,7 @@ def score_texts(network: Network, texts: list[str]) -> np.ndarray:
 
 
 def fit(texts: list[str], labels: np.ndarray, epochs: int = 6, batch: int = 64, rate: float = 0.01, seed: int = 7) -> Network:
-    """Train on texts labelled 0 or 1."""
+    """Train on texts labelled 0 or 1; small samples are gone through more often, for ``LEAST_STEPS`` steps in all."""
     rng = np.random.default_rng(seed)
     labels = np.asarray(labels, dtype=float)
     if not len(texts):
@@ -113,7 +117,8 @@ def fit(texts: list[str], labels: np.ndarray, epochs: int = 6, batch: int = 64,
     network["words"][1:, 0] = ratios
     moments: dict = {}
     strongest: dict = {}
-    for epoch in range(epochs):
+    steps = sum(-(-len(truth) * STRONGEST // batch) for _, truth in blocks)
+    for epoch in range(max(epochs, -(-LEAST_STEPS // steps))):
         for number, (seen, truth) in enumerate(blocks):
             if epoch % 2 == 0:
                 strength = window_margins(network, seen) if epoch else _summed(network, seen)
@@ -145,7 +150,7 @@ def _summed(network: Network, seen: Windows) -> np.ndarray:
     return (network["words"][embedding_rows(network["known"], seen.hashes), 0][seen.words] * inside).sum(axis=1)
 
 
-def _strongest(strength: np.ndarray, starts: np.ndarray, count: int = 2) -> list[int]:
+def _strongest(strength: np.ndarray, starts: np.ndarray, count: int = STRONGEST) -> list[int]:
     """The windows of each text that look most toxic."""
     return [int(a + i) for a, b in zip(starts[:-1], starts[1:], strict=True) for i in np.argsort(-strength[a:b])[:count]]
 
