@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from helpdesk_lake.functions.metrics import count_true
 from helpdesk_lake.functions.parsing import extract_rating, parse_export_timestamp
-from helpdesk_lake.operators.roster import bounded_broadcast
 from helpdesk_lake.operators.staging import latest_by_key
 
 
@@ -143,7 +142,7 @@ def unknown_admin_ids(
         .select("m.*")
         .filter(F.col("admin_id").isNotNull())
     )
-    known = bounded_broadcast(admins.select("admin_id").distinct())
+    known = admins.select("admin_id").distinct()
     unknown = mentions.join(known, "admin_id", "left_anti")
     return unknown.groupBy("admin_id").agg(
         count_true(F.col("is_msg")).cast("bigint").alias("n_messages"),
@@ -156,119 +155,16 @@ def unknown_admin_ids(
 
 def orphan_parts_check(conversations: DataFrame, parts: DataFrame) -> DataFrame:
     """One row: staged events whose conversation is missing, and events without a conversation id."""
-    ids = conversations.select("conversation_id", F.lit(True).alias("_known"))
-    j = parts.select("conversation_id", "is_message", "is_admin").join(ids, "conversation_id", "left")
     cid = F.col("conversation_id")
-    orphan = cid.isNotNull() & F.col("_known").isNull()
-    return j.agg(
-        count_true(orphan).cast("bigint").alias("n_orphan_parts"),
-        F.count_distinct(F.when(orphan, cid)).alias("n_orphan_conversations"),
-        count_true(cid.isNull()).cast("bigint").alias("n_null_conversation_id"),
-        count_true(orphan & F.col("is_message") & F.col("is_admin")).cast("bigint").alias("n_orphan_admin_messages"),
-    )
-
-
-# DuckDB statements of what the audits return, over the landed exports.
-def _version_sql(table: str, null_group_survives: bool) -> str:
-    null_term = "CASE WHEN count(*) FILTER (WHERE id IS NULL) > 0 THEN 1 ELSE 0 END" if null_group_survives else (
-        "count(*) FILTER (WHERE id IS NULL)"
-    )
-    return f"""
-SELECT '{table}' AS table_name, count(*) AS n_rows, count(*) FILTER (WHERE id IS NULL) AS n_null_id,
-    count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS n_exact_duplicates,
-    count(DISTINCT id) AS n_distinct_ids,
-    count(*) - count(DISTINCT id) - {null_term} AS n_superseded
-FROM {table}
-"""
-
-
-EXPORT_VERSION_AUDIT_SQL = (
-    _version_sql("conversation_exports", False) + "UNION ALL" + _version_sql("conversation_part_exports", True)
-)
-
-_TEXT_TIME = "try_strptime(replace({c}, ' Z', ''), '%Y-%m-%d %H:%M:%S.%g')"
-LENIENT_PARSE_FAILURES_SQL = f"""
-WITH kept_conversations AS (
-    SELECT waiting_since, snoozed_until,
-           json_extract_string(conversation_rating, '$.created_at') AS csat_text
-    FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY updated_at DESC, _sdc_sequence DESC) AS rk
-          FROM conversation_exports WHERE id IS NOT NULL)
-    WHERE rk = 1
-), kept_parts AS (
-    SELECT notified_at
-    FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY updated_at DESC, _sdc_sequence DESC) AS rk
-          FROM conversation_part_exports)
-    WHERE rk = 1
-)
-SELECT 'waiting_since' AS column_name, count(waiting_since) AS n_non_null,
-       count(*) FILTER (WHERE waiting_since IS NOT NULL AND {_TEXT_TIME.format(c='waiting_since')} IS NULL) AS n_unparsed
-FROM kept_conversations
-UNION ALL
-SELECT 'snoozed_until', count(snoozed_until),
-       count(*) FILTER (WHERE snoozed_until IS NOT NULL AND {_TEXT_TIME.format(c='snoozed_until')} IS NULL)
-FROM kept_conversations
-UNION ALL
-SELECT 'csat_created_at', count(csat_text),
-       count(*) FILTER (WHERE csat_text IS NOT NULL AND NOT coalesce(
-           regexp_matches(csat_text, '[+-][0-9]{{2}}(:?[0-9]{{2}})?$')
-           AND try_strptime(csat_text, '%Y-%m-%dT%H:%M:%S%z') IS NOT NULL, false))
-FROM kept_conversations
-UNION ALL
-SELECT 'notified_at', count(notified_at),
-       count(*) FILTER (WHERE notified_at IS NOT NULL AND {_TEXT_TIME.format(c='notified_at')} IS NULL)
-FROM kept_parts
-"""
-
-
-def _referential_sql() -> tuple[str, str]:
-    from helpdesk_lake.functions.sql_text import with_ctes
-    from helpdesk_lake.operators.conversations import FACT_CTES
-
-    unknown = with_ctes(
-        FACT_CTES[:2],
-        """
-SELECT admin_id,
-    count(*) FILTER (WHERE is_msg) AS n_messages,
-    count(*) FILTER (WHERE is_asg) AS n_assignments,
-    count(DISTINCT conversation_id) AS n_conversations,
-    min(seen_at) AS first_seen,
-    max(seen_at) AS last_seen
-FROM (
-    SELECT author_id AS admin_id,
-           CASE WHEN is_message THEN conversation_id END AS conversation_id,
-           CASE WHEN is_message THEN created_at END AS seen_at,
-           coalesce(is_message, false) AS is_msg, false AS is_asg
-    FROM stg_parts WHERE is_admin
-    UNION ALL
-    SELECT assigned_to_id, conversation_id, created_at, false, true
-    FROM stg_parts WHERE is_assignment AND assigned_to_type = 'admin'
-    UNION ALL
-    SELECT final_assignee_id, conversation_id, NULL, false, false
-    FROM stg_conversations WHERE final_assignee_type = 'admin'
-    UNION ALL
-    SELECT csat_rated_teammate_id, conversation_id, NULL, false, false FROM stg_conversations
-)
-WHERE admin_id IS NOT NULL AND admin_id NOT IN (SELECT admin_id FROM admins)
-GROUP BY admin_id
-""",
+    per_conversation = parts.groupBy("conversation_id").agg(
+        F.count(F.lit(1)).alias("n_parts"), count_true(F.col("is_message") & F.col("is_admin")).alias("n_admin_messages")
     )
-    orphans = with_ctes(
-        FACT_CTES[:2],
-        """
-SELECT
-    count(*) FILTER (WHERE orphan) AS n_orphan_parts,
-    count(DISTINCT CASE WHEN orphan THEN conversation_id END) AS n_orphan_conversations,
-    count(*) FILTER (WHERE conversation_id IS NULL) AS n_null_conversation_id,
-    count(*) FILTER (WHERE orphan AND is_message AND is_admin) AS n_orphan_admin_messages
-FROM (
-    SELECT p.conversation_id, p.is_message, p.is_admin,
-           p.conversation_id IS NOT NULL
-           AND p.conversation_id NOT IN (SELECT conversation_id FROM stg_conversations) AS orphan
-    FROM stg_parts p
-)
-""",
+    ids = conversations.select("conversation_id", F.lit(True).alias("_known")).distinct()
+    orphan = cid.isNotNull() & F.col("_known").isNull()
+    total = lambda rows, number: F.coalesce(F.sum(F.when(rows, F.col(number))), F.lit(0)).cast("bigint")
+    return per_conversation.join(ids, "conversation_id", "left").agg(
+        total(orphan, "n_parts").alias("n_orphan_parts"),
+        count_true(orphan).cast("bigint").alias("n_orphan_conversations"),
+        total(cid.isNull(), "n_parts").alias("n_null_conversation_id"),
+        total(orphan, "n_admin_messages").alias("n_orphan_admin_messages"),
     )
-    return unknown, orphans
-
-
-UNKNOWN_ADMIN_IDS_SQL, ORPHAN_PARTS_CHECK_SQL = _referential_sql()

@@ -138,47 +138,3 @@ def enforce_gate(gate: DataFrame) -> dict:
             f"{outcome['n_tests']} checks ran; failures total {outcome['total_failures']}"
         )
     return outcome
-
-
-# DuckDB statement of the eleven checks over the models built from the landed tables.
-def _quality_report_sql() -> str:
-    from helpdesk_lake.functions.sql_text import with_ctes
-    from helpdesk_lake.operators.agents import SUPPORT_AGENTS_CTE
-    from helpdesk_lake.operators.conversations import FACT_CTES
-
-    body = """
-SELECT * FROM (
-    SELECT 'fct_conversations.conversation_id is unique' AS test_name,
-           count(*) - count(DISTINCT conversation_id) AS failures FROM fct_conversations
-    UNION ALL SELECT 'stg_conversations.conversation_id is unique',
-           count(*) - count(DISTINCT conversation_id) FROM stg_conversations
-    UNION ALL SELECT 'stg_parts.part_id is unique', count(*) - count(DISTINCT part_id) FROM stg_parts
-    UNION ALL SELECT 'int_conversation_first_response.conversation_id is unique',
-           count(*) - count(DISTINCT conversation_id) FROM first_response
-    UNION ALL SELECT 'csat_rating in [1, 5]',
-           count(*) FILTER (WHERE csat_rating IS NOT NULL AND csat_rating NOT BETWEEN 1 AND 5) FROM fct_conversations
-    UNION ALL SELECT 'frt_seconds >= 0', count(*) FILTER (WHERE frt_seconds < 0) FROM fct_conversations
-    UNION ALL SELECT 'resolution_minutes >= 0', count(*) FILTER (WHERE resolution_minutes < 0) FROM fct_conversations
-    UNION ALL SELECT 'closed_at >= conversation_created_at when set',
-           count(*) FILTER (WHERE closed_at IS NOT NULL AND closed_at < conversation_created_at) FROM fct_conversations
-    UNION ALL SELECT 'is_handled_by_support => first_support_assignee_id set',
-           count(*) FILTER (WHERE is_handled_by_support AND first_support_assignee_id IS NULL) FROM fct_conversations
-    UNION ALL SELECT 'fct_conversations has at least 1000 rows',
-           CASE WHEN count(*) < 1000 THEN 1 ELSE 0 END FROM fct_conversations
-    UNION ALL SELECT 'dim_support_agents has the expected members',
-           (SELECT count(DISTINCT admin_id) FROM admins WHERE team = 'Support')
-           - (SELECT count(*) FROM support_agents
-              WHERE admin_id IN (SELECT admin_id FROM admins WHERE team = 'Support'))
-)
-"""
-    ctes = FACT_CTES + [SUPPORT_AGENTS_CTE]
-    report = with_ctes(ctes, body + "ORDER BY failures DESC, test_name")
-    gate = with_ctes(
-        ctes + [f"report AS ({body})"],
-        "SELECT count(*) AS n_tests, CAST(sum(failures) AS BIGINT) AS total_failures, "
-        "bool_and(failures = 0) AS passed FROM report",
-    )
-    return report, gate
-
-
-QUALITY_REPORT_SQL, QUALITY_GATE_SQL = _quality_report_sql()

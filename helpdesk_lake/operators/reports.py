@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 
 from helpdesk_lake.config import DEFAULT_CONFIG, FRENCH_DAY_ABBREVIATIONS, FRENCH_DAY_NAMES, SupportConfig
 from helpdesk_lake.functions.calendar import day_name, iso_weekday
-from helpdesk_lake.functions.sql_text import sql_pct, sql_ratio, sql_round_half, sql_seconds_median_minutes, with_ctes
-from helpdesk_lake.operators.conversations import FACT_CTES
 from helpdesk_lake.functions.metrics import (
     band_label,
     band_rank,
@@ -140,6 +138,32 @@ def resolution_time_weekly(facts: DataFrame) -> DataFrame:
     )
 
 
+def reopen_rate_weekly(facts: DataFrame, parts: DataFrame) -> DataFrame:
+    """Per creation week in support scope: volume, closed, and reopened after their first close."""
+    first_close = F.min(F.when(F.col("is_close"), F.col("created_at")))
+    last_open = F.max(F.when(F.col("part_group") == "Open", F.col("created_at")))
+    reopened = (
+        parts.filter(F.col("is_close") | (F.col("part_group") == "Open"))
+        .groupBy("conversation_id")
+        .agg(first_close.alias("_closed"), last_open.alias("_opened"))
+        .filter(F.col("_opened") > F.col("_closed"))
+        .select("conversation_id", F.lit(True).alias("_reopened"))
+    )
+    n_closed, n_reopened = F.count("closed_at"), F.count("_reopened")
+    return (
+        scoped_facts(facts)
+        .join(reopened, "conversation_id", "left")
+        .groupBy("conversation_created_week")
+        .agg(
+            _n().alias("volume"),
+            n_closed.alias("n_closed"),
+            n_reopened.alias("n_reopened"),
+            pct(n_reopened, n_closed).alias("pct_reopened"),
+        )
+        .orderBy("conversation_created_week")
+    )
+
+
 def order_by_frt_band(df: DataFrame, cfg: SupportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Sort rows by band, fastest first, then no reply, then outbound, adding the display label."""
     return df.withColumn("label", band_label(F.col("frt_bucket"), cfg)).orderBy(band_rank(F.col("frt_bucket"), cfg))
@@ -415,270 +439,3 @@ def csat_remarks_feed(facts: DataFrame) -> DataFrame:
         )
         .orderBy(F.col("csat_created_at").desc_nulls_last(), F.col("conversation_id").asc())
     )
-
-
-# DuckDB statements of what the reports return, over the fact table.
-_BAND_ORDER = """CASE frt_bucket WHEN 'under_1_min' THEN 1 WHEN 'under_5_min' THEN 2
-    WHEN 'under_30_min' THEN 3 WHEN 'under_2_hours' THEN 4 WHEN 'under_1_day' THEN 5
-    WHEN 'over_1_day' THEN 6 WHEN 'no_admin_reply' THEN 7 WHEN 'outbound' THEN 8 END"""
-_BAND_LABEL = """CASE frt_bucket WHEN 'under_1_min' THEN '<1min' WHEN 'under_5_min' THEN '1-5min'
-    WHEN 'under_30_min' THEN '5-30min' WHEN 'under_2_hours' THEN '30min-2h' WHEN 'under_1_day' THEN '2-24h'
-    WHEN 'over_1_day' THEN '>24h' WHEN 'no_admin_reply' THEN 'sans rép.' WHEN 'outbound' THEN 'outbound' END"""
-_SUPPORT_CTE = """
-support_facts AS (SELECT * FROM fct_conversations WHERE is_handled_by_support)
-"""
-_INBOUND_CTE = """
-inbound_facts AS (SELECT * FROM support_facts WHERE NOT is_outbound)
-"""
-_TAGS_CTE = """
-tag_occurrences AS (
-    SELECT conversation_created_week, csat_rating, has_csat, unnest(tag_names) AS tag_name
-    FROM support_facts
-    WHERE tag_names IS NOT NULL
-)
-"""
-_R = FACT_CTES + [_SUPPORT_CTE]
-_RI = _R + [_INBOUND_CTE]
-_RT = _R + [_TAGS_CTE]
-
-
-def _banner_sql(inbound: bool) -> str:
-    keep = "NOT is_outbound" if inbound else "true"
-    tail = (
-        f"{sql_round_half('med_res', 0)} AS median_resolution_min"
-        if inbound
-        else f"{sql_pct('n_rated', 'volume')} AS pct_csat_response, {sql_round_half('med_res', 1)} AS median_resolution_min"
-    )
-    return f"""
-SELECT conversation_created_week,
-    CASE WHEN conversation_created_week = w THEN 'S-1' ELSE 'S-2' END AS label,
-    volume,
-    {sql_pct('n_sla', 'volume')} AS pct_under_5min,
-    {sql_pct('n_pos', 'volume')} AS pct_csat_positive,
-    {tail}
-FROM (
-    SELECT conversation_created_week,
-        count(*) FILTER (WHERE {keep}) AS volume,
-        count(*) FILTER (WHERE {keep} AND is_replied_under_5min) AS n_sla,
-        count(*) FILTER (WHERE {keep} AND is_csat_positive) AS n_pos,
-        count(*) FILTER (WHERE {keep} AND has_csat) AS n_rated,
-        quantile_cont(resolution_minutes, 0.5) FILTER (WHERE {keep}) AS med_res
-    FROM support_facts
-    GROUP BY conversation_created_week
-), (SELECT max(conversation_created_week) AS w FROM support_facts)
-WHERE (conversation_created_week = w OR conversation_created_week = CAST(w - INTERVAL 7 DAY AS DATE))
-  AND volume > 0
-ORDER BY conversation_created_week DESC
-"""
-
-
-def _trend_sql(source: str, with_median: bool) -> str:
-    median = (
-        f", {sql_seconds_median_minutes('quantile_cont(frt_seconds, 0.5)')} AS median_frt_min" if with_median else ""
-    )
-    return f"""
-SELECT conversation_created_week, count(*) AS volume,
-    {sql_pct('count(*) FILTER (WHERE is_replied_under_5min)', 'count(*)')} AS pct_under_5min,
-    {sql_pct('count(*) FILTER (WHERE is_csat_positive)', 'count(*) FILTER (WHERE has_csat)')} AS pct_csat_positive
-    {median}
-FROM {source}
-GROUP BY conversation_created_week
-ORDER BY conversation_created_week
-"""
-
-
-def _heatmap_sql(where: str) -> str:
-    return f"""
-SELECT CAST(isodow(conversation_created_at) AS INTEGER) AS day_iso, dayname(conversation_created_at) AS day_name,
-    CAST(hour(conversation_created_at) AS INTEGER) AS hour, count(*) AS nb_conversations
-FROM support_facts
-{where}
-GROUP BY 1, 2, 3
-ORDER BY 1, 3
-"""
-
-
-_RECENT = """WHERE conversation_created_at >=
-    (SELECT max(conversation_created_at) FROM support_facts) - INTERVAL 28 DAY"""
-
-SCOPED_FACTS_SQL = with_ctes(_R, "SELECT * FROM support_facts")
-WEEKLY_KPI_BANNER_SQL = with_ctes(_R, _banner_sql(inbound=False))
-WEEKLY_KPI_BANNER_INBOUND_SQL = with_ctes(_R, _banner_sql(inbound=True))
-WEEKLY_TREND_SQL = with_ctes(_R, _trend_sql("support_facts", True))
-WEEKLY_TREND_INBOUND_SQL = with_ctes(_RI, _trend_sql("inbound_facts", False))
-SLA_BREACH_WEEKS_SQL = with_ctes(
-    _R + [f"trend AS ({_trend_sql('support_facts', True)})"],
-    "SELECT conversation_created_week, volume, pct_under_5min, pct_under_5min < 70 AS breached FROM trend",
-)
-RESOLUTION_TIME_WEEKLY_SQL = with_ctes(
-    _R,
-    f"""
-SELECT conversation_created_week, count(*) AS volume, count(resolution_minutes) AS n_closed,
-    {sql_round_half('quantile_cont(resolution_minutes, 0.5)', 1)} AS median_resolution_min
-FROM support_facts GROUP BY 1 ORDER BY 1
-""",
-)
-FRT_DISTRIBUTION_SQL = with_ctes(
-    _R,
-    f"""
-SELECT frt_bucket, {_BAND_LABEL} AS label, nb_conversations,
-    {sql_pct('nb_conversations', 'total')} AS pct
-FROM (SELECT frt_bucket, count(*) AS nb_conversations FROM support_facts GROUP BY frt_bucket),
-     (SELECT count(*) AS total FROM support_facts)
-ORDER BY {_BAND_ORDER}
-""",
-)
-FRT_DISTRIBUTION_WEEKLY_SQL = with_ctes(
-    _R,
-    f"""
-SELECT conversation_created_week, frt_bucket, nb_conversations, {sql_pct('nb_conversations', 'total')} AS pct
-FROM (
-    SELECT conversation_created_week, frt_bucket, count(*) AS nb_conversations,
-           sum(count(*)) OVER (PARTITION BY conversation_created_week) AS total
-    FROM support_facts GROUP BY 1, 2
-)
-""",
-)
-ACTIVITY_HEATMAP_SQL = with_ctes(_R, _heatmap_sql(_RECENT))
-ACTIVITY_HEATMAP_ALL_TIME_SQL = with_ctes(_R, _heatmap_sql(""))
-HEATMAP_MATRIX_SQL = with_ctes(
-    _R,
-    "SELECT d.day_iso, d.day_label, "
-    + ", ".join(
-        f"CAST(coalesce(sum(CASE WHEN hour(f.conversation_created_at) = {h} THEN 1 END), 0) AS BIGINT) AS h{h}"
-        for h in range(24)
-    )
-    + """
-FROM (VALUES (1, 'Lun'), (2, 'Mar'), (3, 'Mer'), (4, 'Jeu'), (5, 'Ven'), (6, 'Sam'), (7, 'Dim')) d(day_iso, day_label)
-LEFT JOIN support_facts f ON isodow(f.conversation_created_at) = d.day_iso
-GROUP BY 1, 2 ORDER BY 1
-""",
-)
-PEAK_LOAD_SLOT_SQL = with_ctes(
-    _R,
-    """
-SELECT CAST(isodow(conversation_created_at) AS INTEGER) AS day_iso, dayname(conversation_created_at) AS day_name,
-    CAST(6 * (hour(conversation_created_at) // 6) AS INTEGER) AS slot_start_hour, count(*) AS nb_conversations
-FROM support_facts GROUP BY 1, 2, 3
-ORDER BY nb_conversations DESC, day_iso, slot_start_hour
-LIMIT 1
-""",
-)
-
-
-def _top_tags_sql(k: int) -> str:
-    return f"""
-SELECT tag_name, count(*) AS nb_conversations FROM tag_occurrences GROUP BY tag_name
-ORDER BY nb_conversations DESC, tag_name ASC NULLS LAST LIMIT {k}
-"""
-
-
-TOP_TAGS_SQL = with_ctes(_RT, _top_tags_sql(15))
-TOP_TAGS_10_SQL = with_ctes(_RT, _top_tags_sql(10))
-TAG_SHARE_SQL = with_ctes(
-    _R,
-    f"""
-SELECT 'billing' AS tag, n_conv_tagged, total_support, {sql_pct('n_conv_tagged', 'total_support')} AS pct_of_total
-FROM (
-    SELECT CAST(coalesce(sum(CASE WHEN tag_names IS NULL THEN 0
-                                  ELSE len(list_filter(tag_names, lambda t: t = 'billing')) END), 0) AS BIGINT)
-               AS n_conv_tagged,
-           count(*) AS total_support
-    FROM support_facts
-)
-""",
-)
-TAG_WEEKLY_VOLUME_SQL = with_ctes(
-    _RT, "SELECT conversation_created_week, tag_name, count(*) AS nb_conversations FROM tag_occurrences GROUP BY 1, 2"
-)
-TAG_CSAT_SQL = with_ctes(
-    _RT,
-    f"""
-SELECT tag_name, count(*) AS nb_conversations, count(*) FILTER (WHERE has_csat) AS n_csat,
-    {sql_ratio('sum(csat_rating) FILTER (WHERE has_csat)', 'count(*) FILTER (WHERE has_csat)', 2)} AS avg_csat,
-    {sql_pct('count(*) FILTER (WHERE has_csat AND csat_rating >= 4)', 'count(*) FILTER (WHERE has_csat)')}
-        AS pct_csat_positive
-FROM tag_occurrences GROUP BY tag_name
-""",
-)
-WEEKDAY_PERFORMANCE_SQL = with_ctes(
-    _RI,
-    f"""
-SELECT CAST(isodow(conversation_created_at) AS INTEGER) AS dow,
-    ['Lundi', 'Mardi', 'Mercredi', 'Jeudi', 'Vendredi', 'Samedi', 'Dimanche'][isodow(conversation_created_at)] AS jour,
-    count(*) AS volume,
-    {sql_pct('count(*) FILTER (WHERE is_replied_under_5min)', 'count(*)')} AS pct_under_5min,
-    {sql_pct('count(*) FILTER (WHERE is_csat_positive)', 'count(*)')} AS pct_csat_positive
-FROM inbound_facts GROUP BY 1, 2 ORDER BY 1
-""",
-)
-CSAT_RESPONSE_RATE_SQL = with_ctes(
-    _RI,
-    f"""
-SELECT total, n_rated, {sql_pct('n_rated', 'total')} AS pct_rated
-FROM (SELECT count(*) AS total, count(*) FILTER (WHERE has_csat) AS n_rated FROM inbound_facts)
-""",
-)
-CSAT_RESPONSE_BY_FRT_BAND_SQL = with_ctes(
-    _RI,
-    f"""
-SELECT frt_bucket, total, n_rated, {sql_pct('n_rated', 'total')} AS pct_rated
-FROM (SELECT frt_bucket, count(*) AS total, count(*) FILTER (WHERE has_csat) AS n_rated FROM inbound_facts GROUP BY 1)
-ORDER BY {_BAND_ORDER}
-""",
-)
-CSAT_BY_FRT_BAND_SQL = with_ctes(
-    _RI,
-    f"""
-SELECT frt_bucket, n_csat, avg_csat, pct_positive, pct_negative,
-    round(100.0::DOUBLE - pct_positive - pct_negative, 1) AS pct_neutral
-FROM (
-    SELECT frt_bucket, count(*) AS n_csat,
-        {sql_ratio('sum(csat_rating)', 'count(csat_rating)', 2)} AS avg_csat,
-        {sql_pct('count(*) FILTER (WHERE csat_rating >= 4)', 'count(*)')} AS pct_positive,
-        {sql_pct('count(*) FILTER (WHERE csat_rating <= 2)', 'count(*)')} AS pct_negative
-    FROM inbound_facts WHERE has_csat GROUP BY frt_bucket
-)
-ORDER BY {_BAND_ORDER}
-""",
-)
-FRT_CSAT_CORRELATION_SQL = with_ctes(
-    _RI,
-    """
-SELECT CASE WHEN regr_count(y, x) >= 2 AND regr_sxx(y, x) > 0 AND regr_syy(y, x) > 0
-            THEN round(regr_sxy(y, x) / sqrt(regr_sxx(y, x) * regr_syy(y, x)), 3) END AS pearson_corr,
-       count(*) AS n
-FROM (SELECT CAST(csat_rating AS DOUBLE) AS y, frt_minutes AS x FROM inbound_facts WHERE has_csat)
-""",
-)
-WORST_RATED_CONVERSATIONS_SQL = with_ctes(
-    FACT_CTES,
-    """
-SELECT conversation_id, conversation_created_at, csat_rating, csat_remark, nb_admin_messages, frt_minutes, tag_names
-FROM fct_conversations WHERE csat_rating = 1
-ORDER BY conversation_created_at DESC, conversation_id DESC LIMIT 5
-""",
-)
-HEADLINE_KPIS_SQL = with_ctes(
-    FACT_CTES,
-    f"""
-SELECT nb_conversations, nb_rated, {sql_pct('nb_rated', 'nb_conversations')} AS pct_rated,
-    {sql_seconds_median_minutes('med_s')} AS median_frt_min, {sql_pct('n_sla', 'n_support')} AS pct_under_5min
-FROM (
-    SELECT count(*) AS nb_conversations, count(*) FILTER (WHERE has_csat) AS nb_rated,
-        quantile_cont(frt_seconds, 0.5) FILTER (WHERE is_handled_by_support) AS med_s,
-        count(*) FILTER (WHERE is_handled_by_support) AS n_support,
-        count(*) FILTER (WHERE is_handled_by_support AND is_replied_under_5min) AS n_sla
-    FROM fct_conversations
-)
-""",
-)
-CSAT_REMARKS_FEED_SQL = with_ctes(
-    _R,
-    r"""
-SELECT conversation_id, csat_created_at, csat_rating, csat_remark, is_csat_negative, first_responder_admin_id, tag_names
-FROM support_facts
-WHERE has_csat AND csat_remark IS NOT NULL AND regexp_matches(csat_remark, '\S')
-ORDER BY csat_created_at DESC NULLS LAST, conversation_id
-""",
-)

@@ -1,4 +1,4 @@
-"""The support-team roster taken from the admins table, and its safe broadcast."""
+"""The support-team roster taken from the admins table."""
 
 from __future__ import annotations
 
@@ -7,19 +7,6 @@ from pyspark.sql import functions as F
 
 from helpdesk_lake.config import DEFAULT_CONFIG
 
-# A dimension is broadcast only when its row count is at most this bound.
-BROADCAST_ROW_LIMIT = 200_000
-
-
-def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast of ``dim`` only after checking its size.
-
-    Above ``max_rows`` the hint is left out and Spark's adaptive planner picks
-    a shuffle join instead.
-    """
-    n = dim.count()
-    return F.broadcast(dim) if n <= max_rows else dim
-
 
 def support_agents(admins: DataFrame, team: str = DEFAULT_CONFIG.support_team) -> DataFrame:
     """Admins whose team is exactly ``team`` (case and spaces count), active or not."""

@@ -110,9 +110,13 @@ def assignment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return _models(spark, data_dir).assignments
 
 
-def conversation_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the fact table, store it for other tools, and return the stored table."""
-    root = _run_dir(spark, "conversation_facts")
+def conversation_facts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Build the fact table, store it for other tools below ``root``, and return the stored table.
+
+    Without ``root`` it goes to a fresh folder, which is printed.
+    """
+    root = root or _run_dir(spark, "conversation_facts")
+    print(f"tables: {root}")
     write_table(_models(spark, data_dir).facts, root, "marts", "fct_conversations")
     return read_table(spark, root, "marts", "fct_conversations")
 
@@ -217,6 +221,11 @@ def frt_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.frt_distribution(_models(spark, data_dir).facts)
 
 
+def frt_bucket_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first-response distribution without display labels: band, conversations and share."""
+    return frt_distribution(spark, data_dir).select("frt_bucket", "nb_conversations", "pct")
+
+
 def frt_distribution_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """First-response band distribution per creation week in support scope."""
     return reports.frt_distribution_weekly(_models(spark, data_dir).facts)
@@ -252,6 +261,12 @@ def resolution_time_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.resolution_time_weekly(_models(spark, data_dir).facts)
 
 
+def reopen_rate_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Support conversations closed and then reopened, per creation week."""
+    m = _models(spark, data_dir)
+    return reports.reopen_rate_weekly(m.facts, m.staged_parts)
+
+
 def activity_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Support conversations opened per weekday and hour over the last 28 days of data."""
     return reports.activity_heatmap(_models(spark, data_dir).facts)
@@ -360,10 +375,15 @@ def approx_top_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eleven data checks as failure counts, where zero passes."""
     m = _models(spark, data_dir)
-    # The fact table carries the first-response rows, so the events are aggregated once.
-    responses = conversations.first_response_from_facts(m.facts)
+    root = _run_dir(spark, "quality_report")
+    for df, name in ((m.staged_conversations, "stg_conversations"), (m.staged_parts, "stg_parts")):
+        write_table(df, root, "staging", name)
+    stored = m.with_tables(
+        staged_conversations=read_table(spark, root, "staging", "stg_conversations"),
+        staged_parts=read_table(spark, root, "staging", "stg_parts"),
+    )
     return quality.quality_report(
-        m.facts, m.staged_conversations, m.staged_parts, responses, m.support, m.admins, m.cfg
+        stored.facts, stored.staged_conversations, stored.staged_parts, stored.responses, m.support, m.admins, m.cfg
     )
 
 
@@ -372,20 +392,22 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quality_gate(quality_report(spark, data_dir))
 
 
-def build_support_marts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Full refresh into a fresh folder; checks are reported, not enforced.
+def build_support_marts(spark: SparkSession, data_dir: str, root: str | None = None, strict: bool = False) -> DataFrame:
+    """Full refresh into ``root``, or into a fresh folder, which is printed.
 
-    The landed exports carry NULL event ids by design, which the uniqueness
-    check reports, so this job runs the refresh in reporting mode; callers
-    wanting a hard stop pass ``strict=True`` to the plan itself.
+    Checks are reported; with ``strict`` a failing check raises after the tables
+    are written.  The landed exports carry NULL event ids by design, which the
+    uniqueness check reports, so a strict run on them fails.
     """
+    root = root or _run_dir(spark, "support_marts")
+    print(f"tables: {root}")
     m = _models(spark, data_dir)
     return _build_support_marts(
         m.raw_conversations,
         m.raw_parts,
         m.admins,
-        _run_dir(spark, "support_marts"),
-        strict=False,
+        root,
+        strict=strict,
         show_reports=True,
     )
 

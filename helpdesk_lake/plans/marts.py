@@ -114,38 +114,8 @@ def build_support_marts(
             ("top tags", reports.top_tags(facts, 10)),
         ):
             print(title)
-            df.show(20, truncate=40)
+            rows = df.collect()
+            print(*(tuple(row) for row in [df.columns, *rows]), sep="\n")
 
     counts = quality.table_row_counts({name: stored(layer, name) for layer, name in MART_LAYOUT})
     return counts.select("table_name", F.col("n_rows").cast("bigint"))
-
-
-def _build_support_marts_sql() -> str:
-    from helpdesk_lake.functions.sql_text import with_ctes
-    from helpdesk_lake.operators.agents import (
-        AGENT_DAILY_ACTIVITY_CTE, AGENT_DAY_SPINE_CTE, DAILY_CSAT_CTE, DAILY_FIRST_RESPONSE_CTE,
-        DAILY_MESSAGES_CTE, SUPPORT_AGENTS_CTE,
-    )
-    from helpdesk_lake.operators.conversations import ADMIN_MESSAGES_CTE, FACT_CTES
-
-    ctes = FACT_CTES + [
-        ADMIN_MESSAGES_CTE, SUPPORT_AGENTS_CTE, AGENT_DAY_SPINE_CTE, DAILY_MESSAGES_CTE,
-        DAILY_FIRST_RESPONSE_CTE, DAILY_CSAT_CTE, AGENT_DAILY_ACTIVITY_CTE,
-    ]
-    sources = (
-        ("stg_conversations", "stg_conversations"),
-        ("stg_parts", "stg_parts"),
-        ("int_admin_messages", "admin_messages"),
-        ("int_conversation_first_response", "first_response"),
-        ("int_conversation_assignments", "assignment_summary"),
-        ("dim_date", "(SELECT unnest(generate_series(DATE '2021-01-01', DATE '2027-12-31', INTERVAL 1 DAY)))"),
-        ("dim_support_agents", "support_agents"),
-        ("fct_conversations", "fct_conversations"),
-        ("fct_agent_daily_activity", "agent_daily_activity"),
-    )
-    body = "\nUNION ALL ".join(f"SELECT '{name}' AS table_name, count(*) AS n_rows FROM {src}" for name, src in sources)
-    return with_ctes(ctes, body)
-
-
-# DuckDB statement of the stored tables' row counts after a full refresh.
-BUILD_SUPPORT_MARTS_SQL = _build_support_marts_sql()

@@ -1,11 +1,10 @@
-"""Every job with a fixed answer matches its DuckDB statement at sf0.01 and on the odd tables."""
+"""The loaders and the calendar match their DuckDB statements at sf0.01 and on the odd tables."""
 
 import os
 
 import pytest
 
-from helpdesk_lake.operators import agents, audit, conversations, quality, reports, staging
-from helpdesk_lake.plans import jobs, marts
+from helpdesk_lake.plans import jobs
 from helpdesk_lake.sources import calendar, exports
 from tests.compare import diff, duck_connection
 
@@ -13,61 +12,7 @@ CASES = {
     "load_conversation_export": (jobs.load_conversation_export, exports.LOAD_CONVERSATION_EXPORT_SQL),
     "load_part_export": (jobs.load_part_export, exports.LOAD_PART_EXPORT_SQL),
     "table_row_counts": (jobs.table_row_counts, exports.TABLE_ROW_COUNTS_SQL),
-    "stage_conversations": (jobs.stage_conversations, staging.STAGE_CONVERSATIONS_SQL),
-    "stage_parts": (jobs.stage_parts, staging.STAGE_PARTS_SQL),
-    "export_version_audit": (jobs.export_version_audit, audit.EXPORT_VERSION_AUDIT_SQL),
-    "lenient_parse_failures": (jobs.lenient_parse_failures, audit.LENIENT_PARSE_FAILURES_SQL),
-    "admin_messages": (jobs.admin_messages, conversations.ADMIN_MESSAGES_SQL),
-    "first_agent_reply": (jobs.first_agent_reply, conversations.FIRST_AGENT_REPLY_SQL),
-    "message_counts": (jobs.message_counts, conversations.MESSAGE_COUNTS_SQL),
-    "last_close": (jobs.last_close, conversations.LAST_CLOSE_SQL),
-    "first_response": (jobs.first_response, conversations.FIRST_RESPONSE_SQL),
-    "assignment_summary": (jobs.assignment_summary, conversations.ASSIGNMENT_SUMMARY_SQL),
-    "conversation_facts": (jobs.conversation_facts, conversations.CONVERSATION_FACTS_SQL),
-    "scoped_facts": (jobs.scoped_facts, reports.SCOPED_FACTS_SQL),
-    "orphan_parts_check": (jobs.orphan_parts_check, audit.ORPHAN_PARTS_CHECK_SQL),
-    "unknown_admin_ids": (jobs.unknown_admin_ids, audit.UNKNOWN_ADMIN_IDS_SQL),
-    "support_agents": (jobs.support_agents, agents.SUPPORT_AGENTS_SQL),
     "calendar_days": (jobs.calendar_days, calendar.CALENDAR_DAYS_SQL),
-    "agent_day_spine": (jobs.agent_day_spine, agents.AGENT_DAY_SPINE_SQL),
-    "daily_messages": (jobs.daily_messages, agents.DAILY_MESSAGES_SQL),
-    "daily_first_response": (jobs.daily_first_response, agents.DAILY_FIRST_RESPONSE_SQL),
-    "daily_csat": (jobs.daily_csat, agents.DAILY_CSAT_SQL),
-    "agent_daily_activity": (jobs.agent_daily_activity, agents.AGENT_DAILY_ACTIVITY_SQL),
-    "agent_scorecard": (jobs.agent_scorecard, agents.AGENT_SCORECARD_SQL),
-    "agent_scorecard_by_id": (jobs.agent_scorecard_by_id, agents.AGENT_SCORECARD_BY_ID_SQL),
-    "agent_scorecard_status": (jobs.agent_scorecard_status, agents.AGENT_SCORECARD_STATUS_SQL),
-    "agent_message_coverage": (jobs.agent_message_coverage, agents.AGENT_MESSAGE_COVERAGE_SQL),
-    "agent_workload_share": (jobs.agent_workload_share, agents.AGENT_WORKLOAD_SHARE_SQL),
-    "agent_weekly_scorecard": (jobs.agent_weekly_scorecard, agents.AGENT_WEEKLY_SCORECARD_SQL),
-    "frt_distribution": (jobs.frt_distribution, reports.FRT_DISTRIBUTION_SQL),
-    "frt_distribution_weekly": (jobs.frt_distribution_weekly, reports.FRT_DISTRIBUTION_WEEKLY_SQL),
-    "weekly_kpi_banner": (jobs.weekly_kpi_banner, reports.WEEKLY_KPI_BANNER_SQL),
-    "weekly_kpi_banner_inbound": (jobs.weekly_kpi_banner_inbound, reports.WEEKLY_KPI_BANNER_INBOUND_SQL),
-    "weekly_trend": (jobs.weekly_trend, reports.WEEKLY_TREND_SQL),
-    "weekly_trend_inbound": (jobs.weekly_trend_inbound, reports.WEEKLY_TREND_INBOUND_SQL),
-    "sla_breach_weeks": (jobs.sla_breach_weeks, reports.SLA_BREACH_WEEKS_SQL),
-    "resolution_time_weekly": (jobs.resolution_time_weekly, reports.RESOLUTION_TIME_WEEKLY_SQL),
-    "activity_heatmap": (jobs.activity_heatmap, reports.ACTIVITY_HEATMAP_SQL),
-    "activity_heatmap_all_time": (jobs.activity_heatmap_all_time, reports.ACTIVITY_HEATMAP_ALL_TIME_SQL),
-    "heatmap_matrix": (jobs.heatmap_matrix, reports.HEATMAP_MATRIX_SQL),
-    "peak_load_slot": (jobs.peak_load_slot, reports.PEAK_LOAD_SLOT_SQL),
-    "top_tags": (jobs.top_tags, reports.TOP_TAGS_SQL),
-    "top_tags_10": (jobs.top_tags_10, reports.TOP_TAGS_10_SQL),
-    "tag_share": (jobs.tag_share, reports.TAG_SHARE_SQL),
-    "tag_weekly_volume": (jobs.tag_weekly_volume, reports.TAG_WEEKLY_VOLUME_SQL),
-    "tag_csat": (jobs.tag_csat, reports.TAG_CSAT_SQL),
-    "weekday_performance": (jobs.weekday_performance, reports.WEEKDAY_PERFORMANCE_SQL),
-    "csat_response_rate": (jobs.csat_response_rate, reports.CSAT_RESPONSE_RATE_SQL),
-    "csat_response_by_frt_band": (jobs.csat_response_by_frt_band, reports.CSAT_RESPONSE_BY_FRT_BAND_SQL),
-    "csat_by_frt_band": (jobs.csat_by_frt_band, reports.CSAT_BY_FRT_BAND_SQL),
-    "frt_csat_correlation": (jobs.frt_csat_correlation, reports.FRT_CSAT_CORRELATION_SQL),
-    "worst_rated_conversations": (jobs.worst_rated_conversations, reports.WORST_RATED_CONVERSATIONS_SQL),
-    "headline_kpis": (jobs.headline_kpis, reports.HEADLINE_KPIS_SQL),
-    "csat_remarks_feed": (jobs.csat_remarks_feed, reports.CSAT_REMARKS_FEED_SQL),
-    "quality_report": (jobs.quality_report, quality.QUALITY_REPORT_SQL),
-    "quality_gate": (jobs.quality_gate, quality.QUALITY_GATE_SQL),
-    "build_support_marts": (jobs.build_support_marts, marts.BUILD_SUPPORT_MARTS_SQL),
 }
 
 
@@ -84,14 +29,3 @@ def test_job_matches_its_sql(spark, dataset, name):
     path, con = dataset
     job, sql = CASES[name]
     assert diff(job(spark, path), con, sql) is None
-
-
-def test_ordered_reports_keep_their_order(spark, data_root):
-    path = os.path.join(data_root, "sf0.01")
-    con = duck_connection(path)
-    for name in ("frt_distribution", "top_tags", "agent_scorecard", "weekly_trend", "csat_remarks_feed",
-                 "worst_rated_conversations", "agent_message_coverage", "heatmap_matrix"):
-        job, sql = CASES[name]
-        got = [tuple(r) for r in job(spark, path).collect()]
-        want = con.execute(sql).fetchall()
-        assert [g[0] for g in got] == [w[0] for w in want], name

@@ -152,18 +152,3 @@ def test_support_agents_keep_namesakes_and_inactive(spark):
     _c, _p, admins = frames(spark)
     ids = sorted(r.admin_id for r in roster.support_agents(admins).collect())
     assert ids == ["100", "101", "102", "103", "198", "199"]
-
-
-def test_bounded_broadcast_respects_the_limit(spark):
-    from tests.plans import plan_text
-
-    big = spark.range(1000).withColumnRenamed("id", "k")
-    small = spark.range(5).withColumnRenamed("id", "k")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        hinted = plan_text(spark, big.join(roster.bounded_broadcast(small, max_rows=10), "k"))
-        plain = plan_text(spark, big.join(roster.bounded_broadcast(small, max_rows=2), "k"))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert "BroadcastHashJoin" in hinted
-    assert "BroadcastHashJoin" not in plain
