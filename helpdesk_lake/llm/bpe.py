@@ -28,8 +28,9 @@ from helpdesk_lake.llm.storage import read_table
 
 VOCABULARY = "byte_bpe_50k.json"
 #: Pieces and token pairs that a worker remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 100_000
 NEVER = 1 << 62
+ROWS_AT_ONCE = 256
 
 
 def byte_letters() -> dict[str, int]:
@@ -219,7 +220,8 @@ def with_token_ids(docs: DataFrame, vocabulary_file: str, ids: str = "token_ids"
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         vocabulary = _vocabulary(shared.value)
         for batch in batches:
-            yield pd.Series([x.tobytes() for texts in tb.text_blocks(batch) for x in encode_texts(vocabulary, texts)], dtype=object)
+            for texts in tb.text_blocks(batch):
+                yield pd.Series([x.tobytes() for x in encode_texts(vocabulary, texts)], dtype=object)
 
     return docs.withColumn(ids, encoded("text"))
 
@@ -233,7 +235,9 @@ def with_decoded_text(docs: DataFrame, vocabulary_file: str, ids: str = "token_i
     def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         vocabulary = _vocabulary(shared.value)
         for batch in batches:
-            yield pd.Series([decode_ids(vocabulary, np.frombuffer(x or b"", dtype="<u4")) for x in batch], dtype=object)
+            for first in range(0, len(batch), ROWS_AT_ONCE):
+                rows = batch.iloc[first : first + ROWS_AT_ONCE]
+                yield pd.Series([decode_ids(vocabulary, np.frombuffer(x or b"", dtype="<u4")) for x in rows], dtype=object)
 
     return docs.withColumn(text, decoded(ids))
 

@@ -29,7 +29,7 @@ from helpdesk_lake.llm.storage import new_folder, read_table
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 2
 #: Chunks that a worker remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 ROWS_AT_ONCE = 10_000
 #: Stands for a null document id in the files.
 NO_ID = np.iinfo(np.int64).min
