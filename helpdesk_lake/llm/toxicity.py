@@ -32,6 +32,8 @@ LEAST_STEPS = 250
 SAMPLE_PER_CLASS = 700
 HELD_OUT_FOLD, FOLDS = 0, 5
 ENCODED_AT_ONCE = 8192
+#: Words whose letters a worker remembers as encoded before it starts afresh.
+REMEMBERED = 100_000
 
 Network = dict[str, np.ndarray | recurrent.Weights]
 
@@ -77,16 +79,25 @@ def embedding_rows(known: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return np.where(known[at] == hashes, at + 1, 0)
 
 
-def window_margins(network: Network, seen: Windows) -> np.ndarray:
+def spelled_words(network: Network, seen: Windows, remembered: dict[int, np.ndarray]) -> np.ndarray:
+    """The letters of each distinct word, encoded; ``remembered`` holds those encoded earlier by this network."""
+    if len(remembered) >= REMEMBERED:
+        remembered.clear()
+    hashes = seen.hashes.tolist()
+    new = np.array([i for i, word in enumerate(hashes) if word not in remembered], dtype=np.int64)
+    for a in range(0, len(new), ENCODED_AT_ONCE):
+        part = new[a : a + ENCODED_AT_ONCE]
+        vectors = recurrent.encode(network["inner"], network["characters"], seen.letters[part], seen.length[part])
+        remembered.update(zip(seen.hashes[part].tolist(), vectors, strict=True))
+    return np.stack([remembered[word] for word in hashes])
+
+
+def window_margins(network: Network, seen: Windows, remembered: dict[int, np.ndarray] | None = None) -> np.ndarray:
     """The log odds of each window."""
-    parts = range(0, len(seen.hashes), ENCODED_AT_ONCE)
-    spelled = [
-        recurrent.encode(network["inner"], network["characters"], seen.letters[a : a + ENCODED_AT_ONCE], seen.length[a : a + ENCODED_AT_ONCE])
-        for a in parts
-    ]
-    if not spelled:
+    if not len(seen.hashes):
         return np.zeros(0)
-    table = np.concatenate([network["words"][embedding_rows(network["known"], seen.hashes)], np.concatenate(spelled)], axis=1)
+    spelled = spelled_words(network, seen, {} if remembered is None else remembered)
+    table = np.concatenate([network["words"][embedding_rows(network["known"], seen.hashes)], spelled], axis=1)
     pooled = [
         recurrent.encode(network["outer"], table, seen.words[a : a + ENCODED_AT_ONCE], seen.span[a : a + ENCODED_AT_ONCE])
         for a in range(0, len(seen.words), ENCODED_AT_ONCE)
@@ -94,11 +105,11 @@ def window_margins(network: Network, seen: Windows) -> np.ndarray:
     return np.concatenate(pooled) @ network["out"][:-1] + network["out"][-1]
 
 
-def score_texts(network: Network, texts: list[str]) -> np.ndarray:
+def score_texts(network: Network, texts: list[str], remembered: dict[int, np.ndarray] | None = None) -> np.ndarray:
     """The highest window score of each text; 0 for a text without words."""
     seen = Windows(texts)
     scores = np.zeros(len(texts))
-    np.maximum.at(scores, tb.owners(seen.starts), 1 / (1 + np.exp(-window_margins(network, seen).clip(-500, 500))))
+    np.maximum.at(scores, tb.owners(seen.starts), 1 / (1 + np.exp(-window_margins(network, seen, remembered).clip(-500, 500))))
     return scores
 
 
@@ -185,8 +196,9 @@ def with_toxicity(docs: DataFrame, network: Network, score: str = "score") -> Da
 
     @F.pandas_udf("double")
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        remembered: dict[int, np.ndarray] = {}
         for batch in batches:
-            yield pd.Series([s for texts in tb.text_blocks(batch) for s in score_texts(shared.value, texts)], dtype=float)
+            yield pd.Series([s for texts in tb.text_blocks(batch) for s in score_texts(shared.value, texts, remembered)], dtype=float)
 
     return docs.withColumn(score, scored("text"))
 
