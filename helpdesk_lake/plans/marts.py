@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from helpdesk_lake.config import DEFAULT_CONFIG, SupportConfig
@@ -48,21 +48,30 @@ def build_support_marts(
     the fact table is read back for the agent-day fact and the checks.
     Tables that do not depend on each other are written together: their
     jobs are submitted from a few threads and Spark's scheduler runs them side
-    by side.  Checks run after the tables are written, so a failing check
-    leaves them in place; in strict mode the run then raises.  Returns one
-    ``(table_name, n_rows)`` row per stored table.
+    by side.  The reports read the stored facts alongside the last tables and
+    are shown after the checks.  Checks run after the tables are written, so a
+    failing check leaves them in place; in strict mode the run then raises.
+    Returns one ``(table_name, n_rows)`` row per stored table, with the rows
+    counted as they were written.
     """
     spark: SparkSession = raw_conversations.sparkSession
     use_utc(spark)
     schemas = {}
+    written: dict[str, Observation] = {}
 
-    def store_all(tables: list[tuple[DataFrame, str, str]]) -> None:
-        """Write independent tables; their jobs are submitted together so small stages overlap."""
-        for df, _layer, name in tables:
-            schemas[name] = df.schema
-        with ThreadPoolExecutor(max_workers=min(len(tables), max_concurrent_writes)) as pool:
-            for done in [pool.submit(write_table, df, root, layer, name) for df, layer, name in tables]:
+    def store(df: DataFrame, layer: str, name: str) -> None:
+        schemas[name] = df.schema
+        written[name] = Observation(name)
+        write_table(df.observe(written[name], F.count(F.lit(1)).alias("n_rows")), root, layer, name)
+
+    def store_all(tables: list[tuple[DataFrame, str, str]], shown: list[DataFrame] = ()) -> list[list[Row]]:
+        """Write independent tables and collect the rows of ``shown``, their jobs submitted together."""
+        with ThreadPoolExecutor(max_workers=max_concurrent_writes) as pool:
+            writes = [pool.submit(store, *table) for table in tables]
+            rows = [pool.submit(df.collect) for df in shown]
+            for done in writes:
                 done.result()
+            return [done.result() for done in rows]
 
     def stored(layer: str, name: str) -> DataFrame:
         return read_table(spark, root, layer, name, schemas.get(name))
@@ -92,11 +101,17 @@ def build_support_marts(
     )
     facts = stored("marts", "fct_conversations")
     messages = stored("intermediate", "int_admin_messages")
-    store_all(
+    shown = {
+        "agent scorecard": agents.agent_scorecard(facts, support),
+        "first response distribution": reports.frt_distribution(facts, cfg),
+        "top tags": reports.top_tags(facts, 10),
+    } if show_reports else {}
+    report_rows = store_all(
         [
-            (conversations.first_response_from_facts(facts), "intermediate", "int_conversation_first_response"),
             (agents.agent_daily_activity(stored_models.spine, messages, facts, facts), "marts", "fct_agent_daily_activity"),
-        ]
+            (conversations.first_response_from_facts(facts), "intermediate", "int_conversation_first_response"),
+        ],
+        list(shown.values()),
     )
 
     report = quality.quality_report(
@@ -107,15 +122,10 @@ def build_support_marts(
     if strict:
         quality.enforce_gate(quality.quality_gate(stored_report))
 
-    if show_reports:
-        for title, df in (
-            ("agent scorecard", agents.agent_scorecard(facts, support)),
-            ("first response distribution", reports.frt_distribution(facts, cfg)),
-            ("top tags", reports.top_tags(facts, 10)),
-        ):
-            print(title)
-            rows = df.collect()
-            print(*(tuple(row) for row in [df.columns, *rows]), sep="\n")
-
-    counts = quality.table_row_counts({name: stored(layer, name) for layer, name in MART_LAYOUT})
-    return counts.select("table_name", F.col("n_rows").cast("bigint"))
+    for (title, df), rows in zip(shown.items(), report_rows):
+        print(title)
+        print(*(tuple(row) for row in [df.columns, *rows]), sep="\n")
+
+    return spark.createDataFrame(
+        [(name, written[name].get["n_rows"]) for _layer, name in MART_LAYOUT], "table_name string, n_rows bigint"
+    )
