@@ -1,8 +1,8 @@
 """A bidirectional gated recurrent encoder with attention pooling, in numpy.
 
 Sequences are rows of indices into a table of input vectors, so the input
-projection is computed once per distinct input.  Rows are sorted by length and
-each time step runs over the rows that still have an input, without padding.
+projection is computed once per distinct input.  Rows are sorted by length, so
+the ones with an input at some place come first: each step runs over those, without padding.
 """
 
 from __future__ import annotations
@@ -32,19 +32,19 @@ def _run(weights: Weights, way: int, table, index, length, states, tape: list |
     u, hidden = weights["u"][way], weights["u"].shape[1]
     projected = table @ weights["w"][way] + weights["b"][way]
     state = np.zeros((len(index), hidden), dtype=np.float32)
-    rows = np.arange(len(index))
-    for step in range(int(length[0]) if len(length) else 0):
-        count = int(np.searchsorted(-length, -step))
-        at = rows[:count], (np.full(count, step) if way == 0 else length[:count] - 1 - step)
-        inputs, before = projected[index[at]], state[:count].copy()
+    places = range(int(length[0]) if len(length) else 0)
+    for place in places if way == 0 else reversed(places):
+        count = int(np.searchsorted(-length, -place))
+        at = slice(count), place
+        inputs, before = projected.take(index[at], axis=0), state[:count]
         recurrent = before @ u
         gates = _sigmoid(inputs[:, : 2 * hidden] + recurrent[:, : 2 * hidden])
         keep, reset = gates[:, :hidden], gates[:, hidden:]
         fresh = np.tanh(inputs[:, 2 * hidden :] + reset * recurrent[:, 2 * hidden :])
-        state[:count] = fresh + keep * (before - fresh)
-        states[at[0], at[1], way * hidden : (way + 1) * hidden] = state[:count]
         if tape is not None:
-            tape.append((count, at, before, recurrent, keep, reset, fresh))
+            tape.append((count, at, before.copy(), recurrent, keep, reset, fresh))
+        state[:count] = fresh + keep * (before - fresh)
+        states[*at, way * hidden : (way + 1) * hidden] = state[:count]
 
 
 def encode(weights: Weights, table: np.ndarray, index: np.ndarray, length: np.ndarray, tape: dict | None = None):
@@ -53,8 +53,9 @@ def encode(weights: Weights, table: np.ndarray, index: np.ndarray, length: np.nd
     Row ``i`` reads ``table[index[i, :length[i]]]``; every length is at least one.
     """
     order = np.argsort(-length, kind="stable")
-    index, length = index[order], length[order]
-    states = np.zeros((*index.shape, weights["v"].shape[0]), dtype=np.float32)
+    index, length = np.asfortranarray(index[order]), length[order]
+    # Rows by places, but stored place by place, as they are filled.
+    states = np.zeros((*index.shape[::-1], weights["v"].shape[0]), dtype=np.float32).swapaxes(0, 1)
     tapes: list[list | None] = [None, None] if tape is None else [[], []]
     for way in (0, 1):
         _run(weights, way, table, index, length, states, tapes[way])
@@ -87,7 +88,7 @@ def backward(weights: Weights, tape: dict, slope: np.ndarray) -> tuple[Weights,
         u, carried = weights["u"][way], np.zeros((len(slope), hidden))
         places, gradients = [], []
         for count, at, before, recurrent, keep, reset, fresh in reversed(tape["tapes"][way]):
-            at_state = carried[:count] + inward[at[0], at[1], way * hidden : (way + 1) * hidden]
+            at_state = carried[:count] + inward[*at, way * hidden : (way + 1) * hidden]
             at_fresh = at_state * (1 - keep) * (1 - fresh**2)
             at_keep = at_state * (before - fresh) * keep * (1 - keep)
             at_reset = at_fresh * recurrent[:, 2 * hidden :] * reset * (1 - reset)

@@ -89,7 +89,7 @@ def spelled_words(network: Network, seen: Windows, remembered: dict[int, np.ndar
         part = new[a : a + ENCODED_AT_ONCE]
         vectors = recurrent.encode(network["inner"], network["characters"], seen.letters[part], seen.length[part])
         remembered.update(zip(seen.hashes[part].tolist(), vectors, strict=True))
-    return np.stack([remembered[word] for word in hashes])
+    return np.concatenate([remembered[word] for word in hashes]).reshape(len(hashes), -1)
 
 
 def window_margins(network: Network, seen: Windows, remembered: dict[int, np.ndarray] | None = None) -> np.ndarray:
