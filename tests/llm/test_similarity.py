@@ -1,3 +1,6 @@
+import random
+from collections import Counter
+
 import numpy as np
 
 from helpdesk_lake.llm import fingerprints, near_duplicates, vector_search
@@ -16,6 +19,25 @@ def test_near_copies_share_a_class_and_other_texts_do_not(spark):
     assert all(classes[i] == i for i in range(21, 41))
 
 
+def test_separately_edited_copies_meet_in_their_original(spark):
+    def edited(text, seed, changes=4):
+        words = text.split()
+        for place in random.Random(seed).sample(range(0, len(words), 6), changes):
+            words[place] = f"changed{seed}x{place}"
+        return " ".join(words)
+
+    base, rarity = prose(1, 200), np.zeros(near_duplicates.COUNT_BUCKETS, dtype=np.float32)
+    texts = [edited(base, i) for i in range(300)]
+    texts.insert(150, base)
+    # Copies of a copy, which are too far from the original.
+    texts += [edited(texts[7], 1000 + i) for i in range(20)]
+    assert near_duplicates.similarity(texts[0], texts[1], rarity) < near_duplicates.SIMILARITY < near_duplicates.similarity(texts[0], base, rarity)
+    others = [(1000 + i, prose(1000 + i, 50)) for i in range(3000)]
+    rows = near_duplicates.duplicate_classes(documents(spark, [*enumerate(texts), *others])).collect()
+    assert Counter(row.class_id for row in rows if row.doc_id < 1000) == {0: len(texts)}
+    assert all(row.class_id == row.doc_id for row in rows if row.doc_id >= 1000)
+
+
 def test_duplicate_classes_of_odd_rows(spark):
     rows = near_duplicates.duplicate_classes(documents(spark, ODD)).collect()
     found = sorted((row.doc_id, row.class_id) for row in rows)
