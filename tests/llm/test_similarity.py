@@ -45,6 +45,16 @@ def test_duplicate_classes_of_odd_rows(spark):
     assert near_duplicates.duplicate_classes(documents(spark, ODD).limit(0)).count() == 0
 
 
+def test_documents_without_id_and_repeated_rows_count_once_each(spark):
+    a, b, c, d, e = (prose(200 + i, 30) for i in range(5))
+    docs = documents(spark, [(None, a), (None, a), (None, b), (5, c), (5, c), (None, c), (6, None), (None, ""), (7, d), (7, e)])
+    found = [(row.doc_id, row.class_id) for row in near_duplicates.duplicate_classes(docs).collect()]
+    assert Counter(found) == {(None, None): 3, (5, 5): 2, (None, 5): 1, (6, 6): 1, (None, 6): 1, (7, 7): 2}
+    kept = near_duplicates.keep_one_of_each(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert Counter((row.doc_id, row.text) for row in kept.collect()) == Counter([(None, a), (None, b), (5, c), (6, None), (7, d), (7, e)])
+
+
 def test_samples_agree_as_often_as_texts_are_similar():
     base, rarity = prose(3, 400), np.zeros(near_duplicates.COUNT_BUCKETS, dtype=np.float32)
     other = " ".join([*base.split()[:300], *prose(4, 100).split()])
