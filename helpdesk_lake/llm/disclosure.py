@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from helpdesk_lake.llm import text_blocks as tb
@@ -113,11 +113,17 @@ def _described(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"base": [written(found) for found in values], "near": pd.Series(near, dtype=object)})
 
 
-def term_documents(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """In how many documents each of the ``terms`` stands, counted over all documents.
+def _text_number() -> Column:
+    """A 64-bit number for a row's text, the same for all its copies."""
+    return F.xxhash64(F.coalesce("text", F.lit("")))
 
-    A bit filter of fixed size lets only these terms, and a few others by
-    chance, out of the scan; the join drops the others.
+
+def term_texts(docs: DataFrame, terms: DataFrame, copies: DataFrame) -> DataFrame:
+    """In how many distinct texts each of the ``terms`` stands, counted over all documents.
+
+    A text of n ``copies`` adds one nth with each, so no texts are gathered.  A
+    bit filter of fixed size lets only these terms, and a few others by chance,
+    out of the scan; the join drops the others.
     """
     bits = terms.select(F.pmod("term", F.lit(FILTER_BITS)).alias("bit")).distinct()
     words = bits.groupBy(F.floor(F.col("bit") / 32).alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(bit % 32 as int)))").alias("bits")).toPandas()
@@ -128,34 +134,39 @@ def term_documents(docs: DataFrame, terms: DataFrame) -> DataFrame:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total: Counter = Counter()
         for batch in batches:
+            done = 0
             for texts in tb.text_blocks(batch["text"]) if shared.value.any() else ():
                 found = tb.words(tb.code_points(texts), punctuation=False)
                 bit = (found.hashes.view(np.int64) % FILTER_BITS).astype(np.int64)
                 passed = (shared.value[bit // 32] >> (bit % 32).astype(np.uint32)) & 1 > 0
-                pairs = pd.DataFrame({"text": tb.owners(found.starts)[passed], "term": found.hashes.view(np.int64)[passed]})
-                total.update(pairs.drop_duplicates()["term"].tolist())
+                pairs = pd.DataFrame({"text": tb.owners(found.starts)[passed], "term": found.hashes.view(np.int64)[passed]}).drop_duplicates()
+                shares = 1 / batch["copies"].to_numpy()[done + pairs["text"].to_numpy()]
+                total.update(pd.Series(shares, index=pairs["term"]).groupby(level=0).sum().to_dict())
+                done += len(texts)
             if len(total) > EMITTED_AT_ONCE:
-                yield pd.DataFrame({"term": list(total.keys()), "documents": list(total.values())})
+                yield pd.DataFrame({"term": list(total.keys()), "texts": list(total.values())})
                 total.clear()
-        yield pd.DataFrame({"term": pd.Series(list(total.keys()), dtype="int64"), "documents": pd.Series(list(total.values()), dtype="int64")})
+        yield pd.DataFrame({"term": pd.Series(list(total.keys()), dtype="int64"), "texts": pd.Series(list(total.values()), dtype="float64")})
 
-    counted = docs.select("text").mapInPandas(count, "term long, documents long")
-    return counted.groupBy("term").agg(F.sum("documents").alias("documents")).join(terms, "term", "left_semi")
+    numbered = docs.select("text", _text_number().alias("number")).join(copies.where("copies > 1"), "number", "left")
+    counted = numbered.select("text", F.coalesce("copies", F.lit(1)).alias("copies")).mapInPandas(count, "term long, texts double")
+    return counted.groupBy("term").agg(F.round(F.sum("texts")).alias("texts")).join(terms, "term", "left_semi")
 
 
 def revealing(docs: DataFrame, near: DataFrame) -> DataFrame:
     """``value``, ``term`` and ``disclosure`` of the pairs at or above the threshold.
 
-    With p the share of a term's documents that hold the value beside it, and q
-    the value's share of all documents, the disclosure is log(p/q) / log(1/q).
-    Copies of a context count once.
+    With p the share of a term's texts that hold the value beside it, and q the
+    value's share of all texts, the disclosure is log(p/q) / log(1/q).  Copies of
+    a text count once throughout.
     """
-    pairs = near.groupBy("value", "term", "context").count().groupBy("value", "term").agg(F.count("*").alias("together")).where(F.col("together") >= SUPPORT)
-    pairs = stored(pairs, "terms-near-values")
-    values = near.join(pairs.select("value").distinct(), "value", "left_semi").groupBy("value", "context").count().groupBy("value").agg(F.count("*").alias("contexts"))
-    counted = pairs.join(term_documents(docs, pairs.select("term").distinct()), "term").join(values, "value")
-    share = F.least(F.col("together") / F.col("documents"), F.lit(1.0))
-    content = F.greatest(-F.log(F.col("contexts") / F.lit(float(max(docs.count(), 1)))), F.lit(1e-9))
+    pairs = near.groupBy("value", "term").agg(F.count_distinct("context").alias("contexts"), F.count_distinct("text").alias("together"))
+    pairs = stored(pairs.where(F.col("contexts") >= SUPPORT).drop("contexts"), "terms-near-values")
+    values = near.join(pairs.select("value").distinct(), "value", "left_semi").groupBy("value").agg(F.count_distinct("text").alias("holding"))
+    copies = stored(docs.groupBy(_text_number().alias("number")).agg(F.count("*").alias("copies")), "copies")
+    counted = pairs.join(term_texts(docs, pairs.select("term").distinct(), copies), "term").join(values, "value")
+    share = F.least(F.col("together") / F.col("texts"), F.lit(1.0))
+    content = F.greatest(-F.log(F.col("holding") / F.lit(float(max(copies.count(), 1)))), F.lit(1e-9))
     return counted.select("value", "term", (1 + F.log(share) / content).alias("disclosure")).where(F.col("disclosure") >= DISCLOSURE)
 
 
@@ -167,8 +178,8 @@ def with_spans(docs: DataFrame) -> DataFrame:
     """
     digest = F.xxhash64("doc_id", "text")
     described = F.pandas_udf(_described, f"base string, near {_NEAR}")
-    scanned = stored(docs.select(digest.alias("row"), described(F.coalesce("text", F.lit(""))).alias("found")).select("row", "found.*").where("base != ''").dropDuplicates(["row"]), "personal-values")
-    near = scanned.select("row", F.explode("near").alias("near")).select("row", "near.*")
+    scanned = stored(docs.select(digest.alias("row"), _text_number().alias("text"), described(F.coalesce("text", F.lit(""))).alias("found")).select("row", "text", "found.*").where("base != ''").dropDuplicates(["row"]), "personal-values")
+    near = scanned.select("row", "text", F.explode("near").alias("near")).select("row", "text", "near.*")
     given = near.join(revealing(docs, near), ["value", "term"])
     kind = F.when(F.max("disclosure") >= 1, F.lit("removed")).otherwise(F.lit("term"))
     terms = given.groupBy("row", "start", "end").agg(kind.alias("kind")).groupBy("row").agg(

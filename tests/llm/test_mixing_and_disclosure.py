@@ -48,6 +48,15 @@ def test_terms_that_reveal_a_value_are_masked_and_common_words_stay(spark):
     assert all(masked[6 + i] == text for i, text in enumerate(common))
 
 
+@pytest.mark.parametrize("copies", [1, 40])
+def test_copies_of_a_text_do_not_hide_a_revealing_term(spark, copies):
+    # Made-up addresses and nickname.
+    telling = [f"{prose(i, 12)} zorblax z@mail.example {prose(50 + i, 12)}" for i in range(3)]
+    texts = telling * copies + [prose(100 + i, 20) for i in range(2000)]
+    masked = disclosure.mask_personal_data(spark, documents(spark, list(enumerate(texts))), "").where("text like '%<EMAIL>%'").collect()
+    assert len(masked) == 3 * copies and not any("zorblax" in row.text for row in masked)
+
+
 def test_masking_odd_rows_and_empty_tables(spark):
     docs = documents(spark, ODD)
     assert sorted(map(str, disclosure.mask_personal_data(spark, docs, "").collect())) == sorted(map(str, docs.collect()))
