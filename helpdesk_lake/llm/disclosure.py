@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import islice, takewhile
 
 import numpy as np
 import pandas as pd
@@ -38,7 +39,8 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _ANY = re.compile(r"[0-9@]")
-_WORD = re.compile(r"[^\W\d_]{3,}")
+# Whole runs of letters and digits, as the corpus counts them.
+_WORD = re.compile(r"(?<![^\W_])[^\W_]{3,}+")
 
 Span = tuple[str, int, int]
 
@@ -87,8 +89,9 @@ def contexts(text: str, values: list[Span]) -> list[tuple[int, int, int, int, in
     out = []
     for _, start, end in values:
         # Words are short: this many characters hold the words in reach, but for very long ones.
-        before = [m.span() for m in _WORD.finditer(text, max(start - 40 * REACH, 0), start)][-REACH:]
-        after = [m.span() for m in _WORD.finditer(text, end, end + 40 * REACH)][:REACH]
+        first, last = max(start - 40 * REACH, 0), end + 40 * REACH
+        before = [m.span() for m in takewhile(lambda m: m.start() < start, _WORD.finditer(text, first))][-REACH:]
+        after = [m.span() for m in islice(takewhile(lambda m: m.start() < last, _WORD.finditer(text, end)), REACH)]
         near = [(a, b) for a, b in before + after if not any(a < y and x < b for _, x, y in values)]
         terms = [text[a:b].lower() for a, b in near]
         value, context = _number(text[start:end].lower()), _number(" ".join(terms))

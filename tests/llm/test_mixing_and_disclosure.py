@@ -57,6 +57,14 @@ def test_copies_of_a_text_do_not_hide_a_revealing_term(spark, copies):
     assert len(masked) == 3 * copies and not any("zorblax" in row.text for row in masked)
 
 
+def test_revealing_terms_with_digits_are_masked_whole(spark):
+    # Made-up addresses and codes; the letters of one code are also a common word.
+    telling = [f"{prose(i, 12)} zorblax42 z@mail.example 77plain {prose(50 + i, 12)}" for i in range(6)]
+    texts = telling + [f"{prose(100 + i, 20)} plain" for i in range(500)]
+    masked = disclosure.mask_personal_data(spark, documents(spark, list(enumerate(texts))), "").where("text like '%<EMAIL>%'").collect()
+    assert len(masked) == 6 and not any(x in row.text for row in masked for x in ("zorblax", "42", "77", "plain"))
+
+
 def test_masking_odd_rows_and_empty_tables(spark):
     docs = documents(spark, ODD)
     assert sorted(map(str, disclosure.mask_personal_data(spark, docs, "").collect())) == sorted(map(str, docs.collect()))
