@@ -432,7 +432,7 @@ def csat_remarks_feed(facts: DataFrame) -> DataFrame:
     remark = F.col("csat_remark")
     return (
         scoped_facts(facts, rated=True)
-        .filter(remark.isNotNull() & remark.rlike(r"\S"))
+        .filter(remark.isNotNull() & remark.rlike(r"(?U)\S"))
         .select(
             "conversation_id", "csat_created_at", "csat_rating", "csat_remark",
             "is_csat_negative", "first_responder_admin_id", "tag_names",

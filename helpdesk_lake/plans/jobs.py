@@ -12,14 +12,15 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from helpdesk_lake.operators import agents, approx, audit, conversations, quality, reports
+from helpdesk_lake.operators import agents, approx, audit, conversations, customers, quality, reports, restatement, sequences
+from helpdesk_lake.plans import publish
 from helpdesk_lake.plans.marts import build_support_marts as _build_support_marts
 from helpdesk_lake.plans.models import SupportModels
 from helpdesk_lake.plans.notebook import notebook_analysis_run as _notebook_analysis_run
 from helpdesk_lake.session import shared_work_dir, use_utc
 from helpdesk_lake.sources import exports
 from helpdesk_lake.sources.calendar import calendar_days as _calendar_days
-from helpdesk_lake.sources.tables import read_table, write_table
+from helpdesk_lake.sources.tables import read_table, stored, write_table
 
 
 def _models(spark: SparkSession, data_dir: str) -> SupportModels:
@@ -30,6 +31,12 @@ def _run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_work_dir(spark)}/{job}/{uuid.uuid4().hex}"
 
 
+def _with_stored_facts(spark: SparkSession, m: SupportModels, job: str) -> SupportModels:
+    """The models over staged events and facts that are computed once and stored."""
+    m = m.with_tables(staged_parts=stored(m.staged_parts, job))
+    return m.with_tables(staged_parts=m.staged_parts, facts=stored(m.facts, job))
+
+
 # Loading and staging -------------------------------------------------------
 
 def load_conversation_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,6 +133,32 @@ def scoped_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.scoped_facts(_models(spark, data_dir).facts)
 
 
+def reply_waits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every wait of a customer for a human reply, answered or not."""
+    return sequences.reply_waits(_models(spark, data_dir).staged_parts)
+
+
+def assignee_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who held each conversation, from when to when, and the messages they sent meanwhile."""
+    m = _models(spark, data_dir)
+    columns = ("part_id", "conversation_id", "created_at", "author_id", "is_message", "is_admin", "is_assignment", "assigned_to_id", "assigned_to_type")
+    parts = m.staged_parts.filter("is_assignment OR is_message").select(*columns)
+    m = m.with_tables(staged_parts=stored(parts, "assignee_history"))
+    return sequences.assignee_history(m.staged_parts, m.messages)
+
+
+def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer: conversations opened, rated and rated badly, and when the first and last began."""
+    m = _models(spark, data_dir)
+    return customers.customer_history(customers.conversations_with_customer(m.raw_conversations, m.staged_parts))
+
+
+def repeat_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversations whose customer had written before, with the time since and whether the topic is the same."""
+    m = _models(spark, data_dir)
+    return customers.repeat_contacts(customers.conversations_with_customer(m.raw_conversations, m.staged_parts))
+
+
 def orphan_parts_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events whose conversation is missing, and events without a conversation id."""
     m = _models(spark, data_dir)
@@ -171,9 +204,13 @@ def daily_csat(spark: SparkSession, data_dir: str) -> DataFrame:
     return agents.daily_csat(_models(spark, data_dir).facts)
 
 
-def agent_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the agent-by-day fact, store it, and return the stored table."""
-    root = _run_dir(spark, "agent_daily_activity")
+def agent_daily_activity(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Build the agent-by-day fact, store it for other tools below ``root``, and return the stored table.
+
+    Without ``root`` it goes to a fresh folder, which is printed.
+    """
+    root = root or _run_dir(spark, "agent_daily_activity")
+    print(f"tables: {root}")
     write_table(_models(spark, data_dir).agent_days, root, "marts", "fct_agent_daily_activity")
     return read_table(spark, root, "marts", "fct_agent_daily_activity")
 
@@ -267,6 +304,19 @@ def reopen_rate_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.reopen_rate_weekly(m.facts, m.staged_parts)
 
 
+def daily_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Support conversations created, closed, reopened and still open at the end of each day."""
+    m = _with_stored_facts(spark, _models(spark, data_dir), "daily_backlog")
+    return sequences.daily_backlog(m.facts, m.staged_parts)
+
+
+def monday_report_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each week's figures moved after they were reported on the following Monday."""
+    m = _models(spark, data_dir)
+    reported = restatement.facts_as_reported(m.raw_conversations, m.raw_parts, m.support, m.cfg)
+    return restatement.report_restatement(reported, m.facts)
+
+
 def activity_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Support conversations opened per weekday and hour over the last 28 days of data."""
     return reports.activity_heatmap(_models(spark, data_dir).facts)
@@ -378,12 +428,12 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     root = _run_dir(spark, "quality_report")
     for df, name in ((m.staged_conversations, "stg_conversations"), (m.staged_parts, "stg_parts")):
         write_table(df, root, "staging", name)
-    stored = m.with_tables(
+    checked = m.with_tables(
         staged_conversations=read_table(spark, root, "staging", "stg_conversations"),
         staged_parts=read_table(spark, root, "staging", "stg_parts"),
     )
     return quality.quality_report(
-        stored.facts, stored.staged_conversations, stored.staged_parts, stored.responses, m.support, m.admins, m.cfg
+        checked.facts, checked.staged_conversations, checked.staged_parts, checked.responses, m.support, m.admins, m.cfg
     )
 
 
@@ -412,6 +462,24 @@ def build_support_marts(spark: SparkSession, data_dir: str, root: str | None = N
     )
 
 
+def publish_dashboard(spark: SparkSession, data_dir: str, root: str | None = None, strict: bool = False) -> DataFrame:
+    """Refresh and check the marts, publish the six dashboard views below ``root``, and return their numbers.
+
+    ``root`` is ``published`` in the shared work folder unless given; every run replaces its tables.
+    """
+    m = _models(spark, data_dir)
+    root = root or f"{shared_work_dir(spark)}/published"
+    return publish.publish_dashboard(m.raw_conversations, m.raw_parts, m.admins, root, m.cfg, strict)
+
+
+def quarantine_bad_exports(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Set aside export rows that would stop or spoil a refresh; store them and the clean rest below ``root``."""
+    m = _models(spark, data_dir)
+    root = root or _run_dir(spark, "quarantine")
+    print(f"tables: {root}")
+    return publish.quarantine_bad_exports(m.raw_conversations, m.raw_parts, root)
+
+
 def notebook_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The notebook run into a fresh folder: tables, checks reported, every view stored."""
     m = _models(spark, data_dir)
