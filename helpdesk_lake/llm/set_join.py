@@ -2,9 +2,9 @@
 
 Two sets can only be similar if they share one of their rarest few shingles, so these
 bring texts together.  Equal sets count as one.  Texts that meet are compared in tiles of
-bounded size, ordered by size of set, since sets of too different sizes cannot be
+bounded size, each for one band of set sizes, since sets of too different sizes cannot be
 similar.  A bitmap of each set bounds how much two can have in common; only where that is
-enough are the sorted sets themselves intersected.
+enough are the sorted sets themselves fetched and intersected.
 """
 
 from __future__ import annotations
@@ -92,136 +92,177 @@ def rare_shingles(own: np.ndarray, crowded: np.ndarray) -> np.ndarray:
     return own[order[:count]]
 
 
+def signature(own: np.ndarray) -> bytes:
+    """A bitmap with two to four bits for each shingle, at least 128 in all."""
+    bits = 1 << max(7, (2 * len(own)).bit_length())
+    marks = np.zeros(bits, dtype=np.uint8)
+    marks[(own * _EDGE) >> np.uint64(32) & np.uint64(bits - 1)] = 1
+    return np.packbits(marks).tobytes()
+
+
 def _described(docs: DataFrame, crowded) -> DataFrame:
-    """``row``, ``doc_id``, ``n_shingles``, ``set_key`` (equal for equal sets, null for empty ones) and ``rare`` shingles."""
+    """``row``, ``doc_id``, ``n_shingles``, ``node`` (a number for the set, null for an empty one), its ``bitmap`` and ``rare`` shingles."""
 
-    def describe(texts: list[str]) -> Iterator[tuple[int, bytes | None, np.ndarray | None]]:
+    def describe(texts: list[str]) -> Iterator[tuple]:
         for own in shingle_sets(texts):
             if len(own):
-                place = tb.mix(np.arange(len(own), dtype=np.uint64))
-                key = np.array([(tb.mix(own ^ place)).sum(dtype=np.uint64), tb.mix(own * _EDGE + place).sum(dtype=np.uint64)])
-                yield len(own), key.tobytes(), rare_shingles(own, crowded.value).view(np.int64)
+                node = tb.mix(own ^ _EDGE).sum(dtype=np.uint64).view(np.int64)
+                yield len(own), node, signature(own), rare_shingles(own, crowded.value).view(np.int64)
             else:
-                yield 0, None, None
+                yield 0, None, None, None
 
-    @F.pandas_udf("n_shingles long, set_key binary, rare array<long>")
+    @F.pandas_udf("n_shingles long, node long, bitmap binary, rare array<long>")
     def described(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = [row for texts in tb.text_blocks(batch) for row in describe(texts)]
-            yield pd.DataFrame(rows, columns=["n_shingles", "set_key", "rare"])
+            yield pd.DataFrame(rows, columns=["n_shingles", "node", "bitmap", "rare"]).astype({"node": "Int64"})
 
     return docs.select("row", "doc_id", described("text").alias("found")).select("row", "doc_id", "found.*")
 
 
-def _bitmaps(sets: list[np.ndarray], bits: int) -> np.ndarray:
-    """A row of 64-bit words for each set, with the bits set that its shingles fall on."""
-    marks = np.zeros((len(sets), bits), dtype=bool)
-    flat = np.concatenate(sets)
-    marks[tb.owners(tb.offsets([len(own) for own in sets])), (flat * _EDGE) >> np.uint64(65 - bits.bit_length())] = True
-    return np.packbits(marks, axis=1).view(np.uint64)
+def _folded(bitmaps: pd.Series, words: int) -> np.ndarray:
+    """A row of ``words`` 64-bit words per bitmap; longer ones are folded onto themselves."""
+    return np.stack([np.bitwise_or.reduce(np.frombuffer(x, dtype=np.uint64).reshape(-1, words), axis=0) for x in bitmaps])
 
 
-def first_links(homes: list[np.ndarray], guests: list[np.ndarray], classes: list) -> list[tuple[int, int]]:
-    """Pairs of a guest and a similar home set; one is enough for each class of guests."""
-    order = np.argsort([len(own) for own in homes], kind="stable")
-    homes = [homes[i] for i in order]
-    sizes = np.array([len(own) for own in homes])
-    bits = 1 << max(7, (2 * max(map(len, homes + guests))).bit_length())
-    home_bits, guest_bits = _bitmaps(homes, bits), _bitmaps(guests, bits)
-    done, out = set(), []
-    for number, own in enumerate(guests):
-        if classes[number] in done:
-            continue
-        low = np.searchsorted(sizes, -(-SIMILARITY * len(own) // 100))
-        high = np.searchsorted(sizes, 100 * len(own) // SIMILARITY, side="right")
-        # Bits that only one side has set are shingles that only it holds.
-        theirs, mine = home_bits[low:high], guest_bits[number]
-        most = np.minimum(
-            len(own) - np.bitwise_count(mine & ~theirs).sum(axis=1, dtype=np.int64),
-            sizes[low:high] - np.bitwise_count(theirs & ~mine).sum(axis=1, dtype=np.int64),
-        )
-        enough = -(-SIMILARITY * (len(own) + sizes[low:high]) // (100 + SIMILARITY))
-        hopeful = np.flatnonzero(most >= enough)
-        for at in hopeful[np.argsort(-(most - enough)[hopeful], kind="stable")]:
-            other = homes[low + at]
-            places = np.minimum(np.searchsorted(other, own), len(other) - 1)
-            if (other[places] == own).sum() >= enough[at]:
-                out.append((number, int(order[low + at])))
-                done.add(classes[number])
-                break
-    return out
+def most_in_common(own_size: int, own: np.ndarray, sizes: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """At most so many shingles has a set in common with each other one: bits that only one side has set are shingles that only it holds."""
+    mine = own_size - np.bitwise_count(own & ~others).sum(axis=1, dtype=np.int64)
+    theirs = sizes - np.bitwise_count(others & ~own).sum(axis=1, dtype=np.int64)
+    return np.minimum(mine, theirs)
+
+
+def enough_in_common(size, other_size):
+    """So many shingles must two sets have in common to be similar."""
+    return -(-SIMILARITY * (size + other_size) // (100 + SIMILARITY))
+
+
+def _pairs_to_try(homes: pd.DataFrame, guests: pd.DataFrame) -> Iterator[tuple[int, np.ndarray]]:
+    """For each guest's number the home sets (sorted by size) that it may be similar to, the most hopeful first."""
+    words = min(map(len, [*homes["bitmap"], *guests["bitmap"]])) // 8
+    home_bits, guest_bits = _folded(homes["bitmap"], words), _folded(guests["bitmap"], words)
+    sizes = homes["n_shingles"].to_numpy()
+    for number, size in enumerate(guests["n_shingles"].to_numpy()):
+        low = np.searchsorted(sizes, -(-SIMILARITY * size // 100))
+        high = np.searchsorted(sizes, 100 * size // SIMILARITY, side="right")
+        spare = most_in_common(size, guest_bits[number], sizes[low:high], home_bits[low:high]) - enough_in_common(size, sizes[low:high])
+        hopeful = np.flatnonzero(spare >= 0)
+        yield number, low + hopeful[np.argsort(-spare[hopeful], kind="stable")]
+
 
+_TILE = ["home", "band", "home_block", "guest_block"]
 
-def _links_in_tiles(tiles: pd.DataFrame) -> pd.DataFrame:
+
+def _tiles(rows: pd.DataFrame) -> Iterator[tuple[pd.DataFrame, pd.DataFrame]]:
+    for _, tile in rows.groupby(_TILE, sort=False):
+        homes, guests = tile[~tile["guest"]].sort_values("n_shingles"), tile[tile["guest"]]
+        if len(homes) and len(guests):
+            yield homes, guests
+
+
+def _hopeful(rows: pd.DataFrame) -> pd.DataFrame:
+    """The rows of each tile that the bitmaps leave a partner."""
+    out = []
+    for homes, guests in _tiles(rows):
+        kept = np.zeros(len(homes), dtype=bool)
+        staying = np.zeros(len(guests), dtype=bool)
+        for number, others in _pairs_to_try(homes, guests):
+            kept[others] = True
+            staying[number] = len(others) > 0
+        out += [homes[kept], guests[staying]]
+    columns = ["home", "class", "node", "guest"]
+    return pd.concat(out)[columns] if out else rows.iloc[:0][columns]
+
+
+def _links(rows: pd.DataFrame) -> pd.DataFrame:
+    """Pairs of a guest and a similar home set; one is enough for each class of guests."""
     out = []
-    for _, tile in tiles.groupby(["home", "band", "home_block", "guest_block"], sort=False):
-        own, guests = tile[~tile["guest"]], tile[tile["guest"]]
-        if len(own) and len(guests):
-            sets = [[np.frombuffer(x, dtype=np.uint64) for x in side["shingles"]] for side in (own, guests)]
-            names = own["node"].to_list(), guests["node"].to_list()
-            out += [(names[1][a], names[0][b]) for a, b in first_links(*sets, guests["class"].to_list())]
-    return pd.DataFrame(out, columns=["member", "leader"])
-
-
-def compared(homes: DataFrame, guests: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links (``member``, ``leader``) between the ``guests`` and the ``homes`` of equal ``home``.
-
-    ``homes`` holds ``home`` and ``node``, ``guests`` also their ``class``.  A tile holds the
-    home sets of one size band, and those guests that are of this band or next to it.
-    Where either side is large it is cut into blocks, and every block of one meets
-    every block of the other.
+    for homes, guests in _tiles(rows):
+        home_sets, guest_sets = ([np.frombuffer(x, dtype=np.uint64) for x in side["shingles"]] for side in (homes, guests))
+        names, classes, done = homes["node"].to_numpy(), guests["class"].to_numpy(), set()
+        for number, others in _pairs_to_try(homes, guests):
+            own = guest_sets[number]
+            for at in others if classes[number] not in done else ():
+                places = np.minimum(np.searchsorted(home_sets[at], own), len(home_sets[at]) - 1)
+                if (home_sets[at][places] == own).sum() >= enough_in_common(len(own), len(home_sets[at])):
+                    out.append((guests["node"].iat[number], names[at]))
+                    done.add(classes[number])
+                    break
+    return pd.DataFrame(out, columns=["member", "leader"], dtype="int64")
+
+
+def _in_tiles(homes: DataFrame, guests: DataFrame, details: DataFrame, compare: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
+    """Run ``compare`` on tiles of home and guest sets with their ``details``.
+
+    A tile holds the home sets of one size band, and those guests that are of this
+    band or next to it.  Where either side is large it is cut into blocks, and every
+    block of one meets every block of the other.
     """
-    size = sets.select("node", "n_shingles", F.floor(F.log("n_shingles") / F.log(F.lit(100 / SIMILARITY))).alias("band"))
+    band = F.floor(F.log("n_shingles") / F.log(F.lit(100 / SIMILARITY))).alias("band")
+    size = details.select("node", "n_shingles", band)
     homes, guests = homes.join(size, "node"), guests.join(size, "node")
-    blocks = lambda side: F.ceil(F.sum("n_shingles") / TILE_SHINGLES).cast("int")
-    home_blocks = homes.groupBy("home", "band").agg(blocks(homes).alias("home_blocks"))
+    blocks = F.ceil(F.sum("n_shingles") / TILE_SHINGLES).cast("int")
+    home_blocks = homes.groupBy("home", "band").agg(blocks.alias("home_blocks"))
     near = guests.withColumn("band", F.explode(F.array(*[F.col("band") + i for i in (-1, 0, 1)]))).join(home_blocks, ["home", "band"])
-    guest_blocks = near.groupBy("home", "band").agg(blocks(near).alias("guest_blocks"))
+    guest_blocks = near.groupBy("home", "band").agg(blocks.alias("guest_blocks"))
     own = lambda count: F.pmod(F.xxhash64("node"), F.col(count)).cast("int")
     every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-    tile = ["home", "band", "home_block", "guest_block"]
-    left = homes.join(home_blocks, ["home", "band"]).join(guest_blocks, ["home", "band"]).withColumn("home_block", own("home_blocks")).withColumn("guest_block", every("guest_blocks"))
-    right = near.join(guest_blocks, ["home", "band"]).withColumn("guest_block", own("guest_blocks")).withColumn("home_block", every("home_blocks"))
-    columns = [*tile, "node", "n_shingles"]
-    rows = stored(left.select(*columns, F.lit(None).cast("binary").alias("class"), F.lit(False).alias("guest")).unionAll(right.select(*columns, "class", F.lit(True))), "tiles")
+    left = homes.join(home_blocks, ["home", "band"]).join(guest_blocks, ["home", "band"])
+    left = left.withColumn("home_block", own("home_blocks")).withColumn("guest_block", every("guest_blocks"))
+    right = near.join(guest_blocks, ["home", "band"])
+    right = right.withColumn("guest_block", own("guest_blocks")).withColumn("home_block", every("home_blocks"))
+    columns = [*_TILE, "node", "n_shingles"]
+    rows = left.select(*columns, F.lit(None).cast("long").alias("class"), F.lit(False).alias("guest")).unionAll(right.select(*columns, "class", F.lit(True)))
+    rows = stored(rows, "tiles")
     tasks = (rows.agg(F.sum("n_shingles")).first()[0] or 0) // TILE_SHINGLES + 1
-    packed = rows.drop("n_shingles").join(sets.select("node", "shingles"), "node").withColumn("task", F.pmod(F.xxhash64(*tile), F.lit(tasks)))
-    return stored(packed.groupBy("task").applyInPandas(_links_in_tiles, "member binary, leader binary"), "set-links")
+    packed = rows.join(details.drop("n_shingles"), "node").withColumn("task", F.pmod(F.xxhash64(*_TILE), F.lit(tasks)))
+    return stored(packed.groupBy("task").applyInPandas(compare, schema), "compared")
+
+
+def links_between(homes: DataFrame, guests: DataFrame, bitmaps: DataFrame, sets_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Links (``member``, ``leader``) between the ``guests`` (``home``, ``class``, ``node``) and the ``homes`` (``home``, ``node``) of equal ``home``."""
+    hopeful = _in_tiles(homes, guests, bitmaps, _hopeful, "home long, class long, node long, guest boolean")
+    sets = stored(sets_of(hopeful.select("node").distinct()).join(bitmaps.select("node", "bitmap"), "node"), "shingle-sets")
+    homes = hopeful.where("not guest").select("home", "node").distinct()
+    guests = hopeful.where("guest").select("home", "class", "node").distinct()
+    return _in_tiles(homes, guests, sets, _links, "member long, leader long")
 
 
 def _rooted(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     return nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
-def linked_sets(rare: DataFrame, sets_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """``node`` and ``root`` of all sets that are linked with others, from each set's ``rare`` shingles (``node``, ``key``).
+def linked_sets(rare: DataFrame, bitmaps: DataFrame, sets_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``node`` and ``root`` of all sets that are linked with others.
 
-    First every set is compared with one that it shares most of them with, which finds
-    nearly all links of large groups at one comparison each.  Then classes that still share
-    a rare shingle are compared whole, until a link is found, so none is missed.
+    ``rare`` holds each set's rare shingles (``node``, ``key``), ``bitmaps`` its size and
+    bitmap; ``sets_of`` gives the sets of some nodes.  First every set is compared with one
+    that it shares most of its rare shingles with, which finds nearly all links of large
+    groups at one comparison each.  Then classes that still share a rare shingle are
+    compared whole, until a link is found, so none is missed.
     """
-    by_key = rare.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first != last")
-    met = stored(rare.join(by_key.drop("last"), "key"), "rare-shared")
-    sets = stored(sets_of(met.select("node").distinct()), "shingle-sets")
+    by_key = rare.groupBy("key").agg(F.min("node").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    met = stored(rare.join(by_key, "key"), "rare-shared")
 
-    chosen = met.where("node != first").groupBy("node", "first").agg(F.count("*").alias("n")).groupBy("node").agg(F.max_by("first", F.struct("n", "first")).alias("home"))
-    chosen = stored(chosen, "chosen")
-    first = compared(chosen.select("home", F.col("home").alias("node")).distinct(), chosen.select("home", "node", F.col("node").alias("class")), sets)
+    shared = met.where("node != first").groupBy("node", "first").agg(F.count("*").alias("n"))
+    chosen = stored(shared.groupBy("node").agg(F.max_by("first", F.struct("n", "first")).alias("home")), "chosen")
+    first = links_between(chosen.select("home", F.col("home").alias("node")).distinct(), chosen.select("home", F.col("node").alias("class"), "node"), bitmaps, sets_of)
     roots = components(first)
 
-    classes = _rooted(met.select("key", "node"), roots).groupBy("key", "root").agg(F.lit(1).alias("one")).drop("one")
-    several = classes.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("key")
+    classes = _rooted(met.select("key", "node"), roots).select("key", "root").distinct()
+    several = classes.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     classes = stored(classes.join(several, "key"), "classes-met")
-    weight = stored(_rooted(sets.select("node", "n_shingles"), roots).groupBy("root").agg(F.sum("n_shingles").alias("weight")), "class-weights")
+    members = stored(_rooted(met.select("node").distinct(), roots), "class-members")
+    weight = stored(members.join(bitmaps.select("node", "n_shingles"), "node").groupBy("root").agg(F.sum("n_shingles").alias("weight")), "class-weights")
     pairs = classes.join(classes.withColumnRenamed("root", "other"), "key").where("root < other").select("root", "other").distinct()
     weighed = pairs.join(weight, "root").join(weight.toDF("other", "other_weight"), "other")
-    heavier = F.col("weight") >= F.col("other_weight")
     # The lighter class visits the heavier one.
-    visits = stored(weighed.select(F.when(heavier, F.col("root")).otherwise(F.col("other")).alias("home"), F.when(heavier, F.col("other")).otherwise(F.col("root")).alias("class")), "visits")
-    members = stored(_rooted(sets.select("node"), roots), "class-members")
+    heavier = F.col("weight") >= F.col("other_weight")
+    home, guest = (F.when(heavier, F.col(a)).otherwise(F.col(b)) for a, b in (("root", "other"), ("other", "root")))
+    visits = stored(weighed.select(home.alias("home"), guest.alias("class")), "visits")
     homes = members.withColumnRenamed("root", "home").join(visits.select("home").distinct(), "home")
     guests = visits.join(members.withColumnRenamed("root", "class"), "class")
-    return components(first.unionAll(compared(homes, guests, sets)))
+    return components(first.unionAll(links_between(homes, guests, bitmaps, sets_of)))
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
@@ -233,26 +274,31 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("row", F.xxhash64("doc_id", "text"))
     rows = stored(_described(docs, docs.sparkSession.sparkContext.broadcast(crowding(docs))), "described")
-    # One row stands for all of an equal set.
-    distinct = rows.where("n_shingles > 0").groupBy(F.col("set_key").alias("node")).agg(F.min("doc_id").alias("doc_id"), F.min("row").alias("row"))
+    # One row stands for all of an equal set; rows repeated with their ids are told apart only where there are any.
+    by_row = rows.where("node IS NOT NULL").groupBy("node", "row").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("times"))
+    distinct = by_row.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.min(F.struct("row", "times")).alias("one")).select("node", "doc_id", "one.*")
     distinct = stored(distinct, "distinct-sets")
+    repeated = not distinct.where("times > 1").isEmpty()
+    of_distinct = rows.drop("doc_id").join(distinct.select("node", "row"), ["node", "row"])
+    of_distinct = of_distinct.dropDuplicates(["node"]) if repeated else of_distinct
 
-    @F.pandas_udf("n_shingles long, shingles binary")
-    def whole(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("binary")
+    def whole(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            sets = [own for texts in tb.text_blocks(batch) for own in shingle_sets(texts)]
-            yield pd.DataFrame({"n_shingles": [len(own) for own in sets], "shingles": [own.tobytes() for own in sets]})
+            yield pd.Series([own.tobytes() for texts in tb.text_blocks(batch) for own in shingle_sets(texts)], dtype=object)
 
     def sets_of(nodes: DataFrame) -> DataFrame:
-        chosen = docs.join(distinct.join(nodes, "node").select("node", "row"), "row").dropDuplicates(["node"])
-        return chosen.select("node", whole("text").alias("set")).select("node", "set.*")
+        chosen = docs.join(distinct.join(nodes, "node").select("node", "row"), "row")
+        chosen = chosen.dropDuplicates(["node"]) if repeated else chosen
+        sets = chosen.select("node", whole("text").alias("shingles"))
+        return sets.withColumn("n_shingles", F.floor(F.octet_length("shingles") / 8))
 
-    rare = rows.join(distinct.select("node", "row"), "row").select("node", F.explode("rare").alias("key"))
-    roots = linked_sets(rare, sets_of)
+    bitmaps = stored(of_distinct.select("node", "n_shingles", "bitmap"), "bitmaps")
+    roots = linked_sets(of_distinct.select("node", F.explode("rare").alias("key")), bitmaps, sets_of)
     smallest = _rooted(distinct.select("node", "doc_id"), roots)
     component = smallest.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    known = smallest.join(component, "root").select(F.col("node").alias("set_key"), "component_id")
-    return rows.join(known, "set_key", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    known = smallest.join(component, "root").select("node", "component_id")
+    return rows.join(known, "node", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:

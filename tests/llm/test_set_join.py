@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from helpdesk_lake.llm import set_join
@@ -42,11 +43,11 @@ def edited(text, draw, share):
     return " ".join(f"new{draw.random()}" if draw.random() < share else word for word in text.split())
 
 
-@pytest.mark.parametrize("tile", [2_000_000, 700])
-def test_groups_equal_those_of_all_pairs(spark, monkeypatch, tile):
+@pytest.mark.parametrize("shingles", [2_000_000, 700])
+def test_groups_equal_those_of_all_pairs(spark, monkeypatch, shingles):
     """Copies edited more and less, chains of edits, passages shared by many; also where tiles are cut into blocks."""
-    monkeypatch.setattr(set_join, "TILE_SHINGLES", tile)
-    draw = random.Random(tile)
+    monkeypatch.setattr(set_join, "TILE_SHINGLES", shingles)
+    draw = random.Random(shingles)
     shared, texts = prose(99, 120), []
     for seed in range(12):
         original = prose(seed, draw.choice([3, 6, 20, 60, 300]))
@@ -62,13 +63,24 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, tile):
     assert sorted(map(tuple, got)) == plain_components(rows)
 
 
+def tile(homes, guests, classes):
+    """The rows of one tile, with each set's number as its node."""
+    rows = [(1, 0, 0, 0, i, len(own), set_join.signature(own), own.tobytes(), -1, False) for i, own in enumerate(homes)]
+    rows += [(1, 0, 0, 0, 100 + i, len(own), set_join.signature(own), own.tobytes(), c, True) for i, (own, c) in enumerate(zip(guests, classes, strict=True))]
+    return pd.DataFrame(rows, columns=[*set_join._TILE, "node", "n_shingles", "bitmap", "shingles", "class", "guest"])
+
+
 def test_links_at_the_very_threshold():
     """17 of 20 shingles in common are just enough, 84 of 100 are not."""
     numbers = np.sort(set_join.tb.mix(np.arange(300, dtype=np.uint64)))
-    assert set_join.first_links([numbers[:20]], [numbers[:17]], ["a"]) == [(0, 0)]
-    assert set_join.first_links([numbers[:100]], [numbers[:84]], ["a"]) == []
+    found = lambda *sides: set_join._links(tile(*sides)).to_numpy().tolist()
+    assert found([numbers[:20]], [numbers[:17]], [7]) == [[100, 0]]
+    assert found([numbers[:100]], [numbers[:84]], [7]) == []
     # One link is enough for a class.
-    assert set_join.first_links([numbers[:20]], [numbers[:17], numbers[:18]], ["a", "a"]) == [(0, 0)]
+    assert found([numbers[:20]], [numbers[:17], numbers[:18]], [7, 7]) == [[100, 0]]
+    # Bitmaps of different lengths are folded to the shorter, and never rule out a similar pair.
+    assert found([numbers[:70]], [numbers[:60]], [7]) == [[100, 0]]
+    assert set_join._hopeful(tile([numbers[:64], numbers[200:264]], [numbers[3:63]], [7]))["node"].tolist() == [0, 100]
 
 
 def test_odd_rows(spark):
