@@ -28,56 +28,139 @@ from helpdesk_lake.llm.storage import new_folder, read_table
 
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 2
-#: Chunks that a worker remembers before it starts afresh.
-REMEMBERED = 200_000
+#: What tokens that end a word end in.
+WORD_END = "</w>"
+#: Code points below this are Latin letters and what goes with them.
+LATIN = 0x250
+#: Pieces of text that a worker remembers before it starts afresh.
+REMEMBERED = 1_000_000
+WORDS_AT_ONCE = 1_000
 ROWS_AT_ONCE = 10_000
 #: Stands for a null document id in the files.
 NO_ID = np.iinfo(np.int64).min
 
 
+class _KnownPieces:
+    """Token ids of the pieces of text seen so far, found by their hashes a whole block at a time."""
+
+    def __init__(self) -> None:
+        self.keys = np.zeros(0, dtype=np.uint64)
+        self.starts, self.counts = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+        self.ids = np.zeros(0, dtype=np.uint32)
+
+    def missing(self, keys: np.ndarray) -> np.ndarray:
+        """Which of the keys are not known."""
+        if not len(self.keys):
+            return np.ones(len(keys), dtype=bool)
+        return self.keys[np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)] != keys
+
+    def add(self, keys: np.ndarray, ids: np.ndarray, counts: np.ndarray) -> None:
+        """Remember pieces by their ascending keys, with their ids back to back."""
+        places, starts = np.searchsorted(self.keys, keys), len(self.ids) + tb.offsets(counts)[:-1]
+        self.keys = np.insert(self.keys, places, keys)
+        self.starts, self.counts = np.insert(self.starts, places, starts), np.insert(self.counts, places, counts)
+        self.ids = np.concatenate([self.ids, ids])
+
+    def __getitem__(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        places = np.searchsorted(self.keys, keys)
+        return self.starts[places], self.counts[places]
+
+
+class _Encoder:
+    def __init__(self, content: str) -> None:
+        self.tokenizer = Tokenizer.from_str(content)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.ends_word[[number for token, number in vocabulary.items() if token.endswith(WORD_END)]] = True
+        self.known = _KnownPieces()
+
+    def each(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces back to back, and how many each has."""
+        found = [x.ids for x in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(found), dtype=np.uint32), np.array([len(ids) for ids in found], dtype=np.int64)
+
+    def words(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for pieces that are one word each: many go through the tokenizer as one text, cut after word ends."""
+        out = [(np.zeros(0, dtype=np.uint32), np.zeros(0, dtype=np.int64))]
+        for first in range(0, len(pieces), WORDS_AT_ONCE):
+            own = pieces[first : first + WORDS_AT_ONCE]
+            ids, _ = self.each([" ".join(own)])
+            counts = np.diff(np.flatnonzero(self.ends_word[ids]), prepend=-1)
+            out.append((ids, counts) if len(counts) == len(own) else self.each(own))
+        ids, counts = zip(*out, strict=True)
+        return np.concatenate(ids), np.concatenate(counts)
+
+
 @lru_cache(maxsize=2)
-def _tokenizer(content: str) -> tuple[Tokenizer, dict[int, list[int]]]:
-    tokenizer = Tokenizer.from_str(content)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer, {}
+def _encoder(content: str) -> _Encoder:
+    return _Encoder(content)
 
 
-def encode_chunks(content: str, texts: list[str]) -> list[np.ndarray]:
-    """Encode texts by their distinct chunks, each of which goes through the tokenizer once.
+@lru_cache(maxsize=1)
+def _plain() -> np.ndarray:
+    """Characters that stay as they are next to any other of them: Latin ones, but for İ, which lower case turns into two, controls and rare blanks."""
+    plain = np.arange(LATIN) >= 32
+    plain[(tb.character_classes()[:LATIN] == tb.SPACE) | (np.arange(LATIN) == 0x130)] = False
+    return plain
 
-    For vocabularies that drop white space and never join across it, nor across
-    the border between a Latin letter and a full stop or comma: chunks end there.
+
+def _pieces(block: tb.Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and length of pieces that are encoded alike wherever they stand, and which of them are single words.
+
+    Chunks end at blanks, and where a full stop or comma follows a Latin letter.
+    Those of plain characters fall into runs of letters, single digits and runs of
+    others.  An apostrophe stays with the letters behind it, since the two can be one
+    word; so does whatever may be a special token.
     """
-    tokenizer, known = _tokenizer(content)
-    block, whole = tb.code_points(texts), "".join(texts)
-    blank = (block.codes == 32) | (block.codes == 10) | (block.codes == 9) | (block.codes == 13)
-    starts_here = np.zeros(len(block.codes), dtype=bool)
+    codes = block.codes
+    blank = (codes == 32) | (codes == 10) | (codes == 9) | (codes == 13)
+    starts_here = np.zeros(len(codes), dtype=bool)
     starts_here[tb.run_starts(blank, block.starts)] = True
-    # Only after Latin letters that stay one letter in lower case; others may end in a mark that joins the stop.
-    before = block.codes[:-1]
-    stops = (block.codes[1:] == ord(".")) | (block.codes[1:] == ord(","))
-    starts_here[1:] |= stops & (before < 0x250) & (before != 0x130) & (tb.character_classes()[before] == tb.LETTER)
+    before, classes = codes[:-1], tb.character_classes()[codes]
+    stops = (codes[1:] == ord(".")) | (codes[1:] == ord(","))
+    starts_here[1:] |= stops & (before < LATIN) & (before != 0x130) & (classes[:-1] == tb.LETTER)
+    chunks = np.flatnonzero(starts_here)
+
+    plain = _plain()[np.minimum(codes, LATIN - 1)] & (codes < LATIN)
+    plain[:-1] &= ~((before == ord("<")) & (codes[1:] == ord("|")))
+    splits = np.repeat(np.logical_and.reduceat(plain, chunks) if len(chunks) else plain[:0], np.diff(chunks, append=len(codes)))
+    changes = (classes[1:] != classes[:-1]) | (classes[1:] == tb.NUMBER)
+    joined = (before == ord("'")) & (classes[1:] == tb.LETTER) & ~starts_here[1:]
+    starts_here[1:] |= splits[1:] & changes & ~joined
     begin = np.flatnonzero(starts_here)
-    length = np.diff(begin, append=len(block.codes))
-    hashes, kept = tb.hash_runs(block.codes, begin, length), ~blank[begin]
-    begin, length = begin[kept], length[kept]
-    numbers, distinct = pd.factorize(hashes[kept])
-    first = np.zeros(len(distinct), dtype=np.int64)
-    first[numbers[::-1]] = np.arange(len(numbers))[::-1]
-    if len(known) >= REMEMBERED:
-        known.clear()
-    keys = distinct.tolist()
-    new = [i for i, key in enumerate(keys) if key not in known]
-    chunks = [whole[begin[first[i]] : begin[first[i]] + length[first[i]]] for i in new]
-    for i, found in zip(new, tokenizer.encode_batch_fast(chunks, add_special_tokens=False), strict=True):
-        known[keys[i]] = found.ids
-    tokens = [known[key] for key in keys]
-    flat = np.fromiter(chain.from_iterable(tokens), dtype=np.uint32)
-    starts = tb.offsets([len(ids) for ids in tokens])
-    count = np.diff(starts)[numbers]
+    length = np.diff(begin, append=len(codes))
+    single = splits.copy()
+    single[1:] &= ~joined
+    return begin, length, np.logical_and.reduceat(single, begin) if len(begin) else single[:0]
+
+
+def encode_texts(content: str, texts: list[str]) -> list[np.ndarray]:
+    """Encode texts by their distinct pieces, each of which goes through the tokenizer once.
+
+    For vocabularies with word ends that drop white space, lower letters, and take runs of letters, single
+    digits and runs of other characters as words.
+    """
+    encoder = _encoder(content)
+    block, whole = tb.code_points(texts), "".join(texts)
+    begin, length, single = _pieces(block)
+    hashes = tb.hash_runs(block.codes, begin, length)
+    first = block.codes[begin]
+    kept = ~((first == 32) | (first == 10) | (first == 9) | (first == 13))
+    begin, length, single = begin[kept], length[kept], single[kept]
+    keys, places, numbers = np.unique(hashes[kept], return_index=True, return_inverse=True)
+    if len(encoder.known.keys) >= REMEMBERED:
+        encoder.known = _KnownPieces()
+    new = encoder.known.missing(keys)
+    for is_word, encode in ((True, encoder.words), (False, encoder.each)):
+        own = np.flatnonzero(new & (single[places] == is_word))
+        at = places[own]
+        encoder.known.add(keys[own], *encode([whole[a : a + n] for a, n in zip(begin[at].tolist(), length[at].tolist(), strict=True)]))
+    starts, counts = encoder.known[keys]
+    count = counts[numbers]
     ends = tb.offsets(count)
-    ids = flat[np.arange(ends[-1]) + np.repeat(starts[numbers] - ends[:-1], count)]
+    ids = encoder.known.ids[np.arange(ends[-1]) + np.repeat(starts[numbers] - ends[:-1], count)]
     cuts = ends[np.searchsorted(begin, block.starts)]
     return [ids[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
 
@@ -125,7 +208,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary_file: str, end_id
                 documents_file.write(batch["doc_id"].fillna(NO_ID).to_numpy(dtype="<i8").tobytes())
                 documents += len(batch)
                 for texts in tb.text_blocks(batch["text"]):
-                    encoded = encode_chunks(shared.value, texts)
+                    encoded = encode_texts(shared.value, texts)
                     ends = tokens + np.cumsum([len(ids) + 1 for ids in encoded])
                     tokens = int(ends[-1])
                     offsets_file.write(ends.astype("<i8").tobytes())

@@ -29,12 +29,12 @@ def test_encoder_agrees_with_the_tokenizers_library():
     assert [bpe.decode_ids(vocabulary, ids) for ids in found] == texts
 
 
-def test_chunks_encode_like_whole_texts():
-    texts = _texts()
+def test_pieces_encode_like_whole_texts():
+    texts = [*_texts(), "(('s 's''s don't 3'4 é'été <| ½x²", "I\u0301 a\u0301'll b\x0bc\xa0d"]
     with open(_file(token_files.VOCABULARY), encoding="utf-8") as file:
         content = file.read()
     whole = Tokenizer.from_str(content).encode_batch(texts, add_special_tokens=False)
-    assert [ids.tolist() for ids in token_files.encode_chunks(content, texts)] == [x.ids for x in whole]
+    assert [ids.tolist() for ids in token_files.encode_texts(content, texts)] == [x.ids for x in whole]
 
 
 def test_token_files_round_trip(spark, scratch):
