@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from helpdesk_lake.llm import text_blocks as tb
-from helpdesk_lake.llm.storage import read_table
+from helpdesk_lake.llm.storage import read_table, small_batches
 
 VOCABULARY = "byte_bpe_50k.json"
 #: Pieces and token pairs that a worker remembers before it starts afresh.
@@ -256,5 +256,6 @@ def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
 
 def encode_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Each document's id, source and token ids, ready for training."""
+    small_batches(spark)
     file = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
     return with_token_ids(docs, file).select("doc_id", "source", F.floor(F.octet_length("token_ids") / 4).alias("n_tokens"), "token_ids")

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from helpdesk_lake.llm import text_blocks as tb
-from helpdesk_lake.llm.storage import read_table, stored
+from helpdesk_lake.llm.storage import read_table, small_batches, stored
 
 KINDS = ("email", "ip", "card", "phone", "term", "removed")
 #: Terms this many words before or after a value are its context.
@@ -222,9 +222,12 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
     @F.pandas_udf("string")
     def cleaned(texts: pd.Series, spans: pd.Series) -> pd.Series:
-        return pd.Series([masked(a, read_spans(b)) if b else a for a, b in zip(texts, spans, strict=True)], dtype=object)
+        return pd.Series([masked(a, read_spans(b)) if b else None for a, b in zip(texts, spans, strict=True)], dtype=object)
 
-    out = with_spans(docs).withColumn("text", cleaned("text", "_spans"))
+    small_batches(spark)
+    # Few texts hold personal data; only those leave the JVM.
+    held = F.when(F.col("_spans") != "", F.col("text"))
+    out = with_spans(docs).withColumn("text", F.coalesce(cleaned(held, "_spans"), "text"))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
     return out.select(*docs.columns)

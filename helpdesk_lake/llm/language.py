@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -24,19 +24,29 @@ from helpdesk_lake.llm.training import fold, labelled_sample
 
 UNDETERMINED = "und"
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
-LONGEST_PIECE, LONGEST_WORD = 8, 32
+#: Runs of more letters, as in scripts without spaces, are cut: products over longer ones leave the range of floating point.
+LONGEST_WORD = 48
+#: Longer words are spelled apart from the others, which would all be padded to their length.
+MOST_LETTERS = 24
 SAMPLE_PER_LANGUAGE = 300
 HELD_OUT_FOLD, FOLDS = 1, 3
-#: Keeps products of small probabilities in range: every character counts this much more.
-PER_CHARACTER = 64.0
+#: Keeps products of small probabilities in range: every letter counts this much more, however it is cut.
+PER_LETTER = 64.0
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
+class Pieces(NamedTuple):
+    """Hashes of the vocabulary's letter pieces, ascending, and how many letters each has."""
+
+    hashes: np.ndarray
+    letters: np.ndarray
+
+
 class LanguageModel(NamedTuple):
-    """``pieces``: piece hashes; ``odds``: one row per piece and a last one for unknown letters, one column per language."""
+    """``pieces``: piece hashes and lengths; ``odds``: one row per piece and a last one for unknown letters, one column per language."""
 
     languages: list[str]
-    pieces: np.ndarray
+    pieces: Pieces
     odds: np.ndarray
 
 
@@ -47,15 +57,17 @@ class Spelling(NamedTuple):
     pieces: list[np.ndarray]
 
 
-def vocabulary_pieces(path: str) -> np.ndarray:
-    """Hashes of the lower-case letter pieces of a rank file of base64 tokens."""
-    pieces = set()
+def vocabulary_pieces(path: str) -> Pieces:
+    """The lower-case letter pieces of a rank file of base64 tokens."""
     with open(path, "rb") as lines:
-        for line in lines:
-            piece = base64.b64decode(line.split()[0]).decode("utf-8", errors="replace").strip().lower()
-            if piece.isalpha() and len(piece) <= LONGEST_PIECE:
-                pieces.add(piece)
-    return np.array(sorted(_hash(piece) for piece in pieces), dtype=np.uint64)
+        tokens = [base64.b64decode(line.split()[0]).decode("utf-8", errors="replace").strip().lower() for line in lines]
+    return hashed_pieces(token for token in tokens if token.isalpha())
+
+
+def hashed_pieces(pieces: Iterable[str]) -> Pieces:
+    letters = {_hash(piece): len(piece) for piece in pieces}
+    hashes = sorted(letters)
+    return Pieces(np.array(hashes, dtype=np.uint64), np.array([letters[x] for x in hashes], dtype=np.int64))
 
 
 def _hash(piece: str) -> int:
@@ -66,31 +78,41 @@ def _hash(piece: str) -> int:
 
 
 def letter_words(texts: list[str]) -> tuple[tb.Block, tb.Words]:
-    """Runs of letters, those over ``LONGEST_WORD`` letters in several pieces."""
+    """Runs of letters; digits and all else end them."""
     block = tb.code_points(texts)
-    found = tb.words(block, punctuation=False, longest=LONGEST_WORD)
-    kept = tb.character_classes()[block.codes[found.begin]] == tb.LETTER
-    begin = found.begin[kept]
-    return block, tb.Words(found.hashes[kept], np.searchsorted(begin, block.starts), begin, found.length[kept])
+    classes = tb.character_classes()[block.codes]
+    begin = tb.cut_runs(tb.run_starts(classes, block.starts), len(classes), LONGEST_WORD)
+    length = np.diff(begin, append=len(classes))
+    hashes, kept = tb.hash_runs(tb.lower_case()[block.codes], begin, length), classes[begin] == tb.LETTER
+    begin = begin[kept]
+    return block, tb.Words(hashes[kept], np.searchsorted(begin, block.starts), begin, length[kept])
 
 
-def spell(block: tb.Block, begin: np.ndarray, length: np.ndarray, pieces: np.ndarray) -> Spelling:
-    """Look up every substring of up to ``LONGEST_PIECE`` letters; words must be sorted, longest first."""
+def spell(block: tb.Block, begin: np.ndarray, length: np.ndarray, pieces: Pieces) -> Spelling:
+    """Look up every substring that may be a piece; words must be sorted, longest first."""
     longest = int(length[0]) if len(length) else 0
     place = np.minimum(begin[:, None] + np.arange(longest), max(len(block.codes) - 1, 0))
     letters = tb.lower_case()[block.codes[place]].astype(np.uint64) + np.uint64(1)
-    index, found, hashes = pd.Index(pieces), [], np.zeros_like(letters)
-    for size in range(1, min(LONGEST_PIECE, longest) + 1):
-        hashes = hashes[:, : longest - size + 1] * _BASE + letters[:, size - 1 :]
+    index, found, hashes = pd.Index(pieces.hashes), [], np.zeros_like(letters)
+    for size in range(1, min(int(pieces.letters.max(initial=1)), longest) + 1):
+        # Only words of this many letters hold such a piece.
+        count = int(np.searchsorted(-length, -size, side="right"))
+        hashes = hashes[:count, : longest - size + 1] * _BASE + letters[:count, size - 1 :]
         at = np.full(hashes.shape, -1, dtype=np.int32)
-        inside = np.arange(hashes.shape[1]) + size <= length[:, None]
+        inside = np.arange(hashes.shape[1]) + size <= length[:count, None]
         at[inside] = index.get_indexer(hashes[inside])
         if size == 1:
-            at[inside & (at < 0)] = len(pieces)
+            at[inside & (at < 0)] = len(pieces.hashes)
         found.append(at)
     return Spelling(length, found)
 
 
+def spellings(block: tb.Block, begin: np.ndarray, length: np.ndarray, pieces: Pieces) -> list[Spelling]:
+    """The words' spellings, the few long words apart."""
+    long = int(np.searchsorted(-length, -MOST_LETTERS))
+    return [spell(block, begin[part], length[part], pieces) for part in (slice(0, long), slice(long, None))]
+
+
 def forward(spelling: Spelling, odds: np.ndarray) -> np.ndarray:
     """For each place in each word, the summed probability of all segmentations up to it, by language."""
     longest = int(spelling.length[0]) if len(spelling.length) else 0
@@ -98,7 +120,7 @@ def forward(spelling: Spelling, odds: np.ndarray) -> np.ndarray:
     summed[0] = 1
     for end in range(1, longest + 1):
         count = int(np.searchsorted(-spelling.length, -end, side="right"))
-        for size in range(1, min(end, LONGEST_PIECE) + 1):
+        for size in range(1, min(end, len(spelling.pieces)) + 1):
             piece = spelling.pieces[size - 1][:count, end - size]
             rows = np.flatnonzero(piece >= 0)
             summed[end, rows] += summed[end - size, rows] * odds[piece[rows]]
@@ -111,7 +133,7 @@ def backward(spelling: Spelling, odds: np.ndarray) -> np.ndarray:
     summed = np.zeros((longest + 1, len(spelling.length), odds.shape[1]))
     summed[spelling.length, np.arange(len(spelling.length))] = 1
     for begin in range(longest - 1, -1, -1):
-        for size in range(1, min(longest - begin, LONGEST_PIECE) + 1):
+        for size in range(1, min(longest - begin, len(spelling.pieces)) + 1):
             piece = spelling.pieces[size - 1][:, begin]
             rows = np.flatnonzero(piece >= 0)
             summed[begin, rows] += summed[begin + size, rows] * odds[piece[rows]]
@@ -129,25 +151,29 @@ def _distinct(found: tb.Words) -> tuple[np.ndarray, np.ndarray]:
     return rank[numbers], first[order]
 
 
-def fit(texts: list[str], languages: list[str], pieces: np.ndarray, rounds: int = 3) -> LanguageModel:
+def fit(texts: list[str], languages: list[str], pieces: Pieces, rounds: int = 3) -> LanguageModel:
     """Fit piece probabilities of each language that occurs."""
-    known = sorted(set(languages))
-    odds = np.zeros((len(pieces) + 1, len(known)))
+    known, count = sorted(set(languages)), len(pieces.hashes) + 1
+    scale = PER_LETTER ** np.append(pieces.letters, 1)[:, None]
+    odds = np.zeros((count, len(known)))
     for column, language in enumerate(known):
         own = [text for text, x in zip(texts, languages, strict=True) if x == language]
-        column_odds = np.full((len(pieces) + 1, 1), 1 / (len(pieces) + 1))
+        column_odds = np.full((count, 1), 1 / count)
         spelled = []
         for part in tb.text_blocks(pd.Series(own, dtype=object)):
             block, found = letter_words(part)
             numbers, first = _distinct(found)
-            spelled.append((spell(block, found.begin[first], found.length[first], pieces), np.bincount(numbers, minlength=len(first))))
+            times, done = np.bincount(numbers, minlength=len(first)), 0
+            for spelling in spellings(block, found.begin[first], found.length[first], pieces):
+                spelled.append((spelling, times[done : done + len(spelling.length)]))
+                done += len(spelling.length)
         for _ in range(rounds):
-            counts = np.full(len(pieces) + 1, 0.01)
+            counts = np.full(count, 0.01)
             for spelling, times in spelled:
-                counts += _expected(spelling, times, column_odds * PER_CHARACTER)
+                counts += _expected(spelling, times, column_odds * scale)
             column_odds = (counts / counts.sum())[:, None]
         odds[:, column] = column_odds[:, 0]
-    return LanguageModel(known, pieces, odds * PER_CHARACTER)
+    return LanguageModel(known, pieces, odds * scale)
 
 
 def _expected(spelling: Spelling, times: np.ndarray, odds: np.ndarray) -> np.ndarray:
@@ -170,8 +196,8 @@ def identify(model: LanguageModel, texts: list[str]) -> tuple[list[str], np.ndar
     if not len(found.hashes) or not model.languages:
         return [UNDETERMINED] * len(texts), np.zeros(len(texts))
     numbers, first = _distinct(found)
-    spelling = spell(block, found.begin[first], found.length[first], model.pieces)
-    summed = np.log(forward(spelling, model.odds)[spelling.length, np.arange(len(first))])
+    parts = spellings(block, found.begin[first], found.length[first], model.pieces)
+    summed = np.log(np.concatenate([forward(x, model.odds)[x.length, np.arange(len(x.length))] for x in parts]))
     rows = tb.owners(found.starts)
     total = np.stack([np.bincount(rows, weights=column[numbers], minlength=len(texts)) for column in summed.T], axis=1)
     share = np.exp(total - total.max(axis=1, keepdims=True))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from helpdesk_lake.llm import text_blocks as tb
-from helpdesk_lake.llm.storage import read_table
+from helpdesk_lake.llm.storage import read_table, small_batches
 from helpdesk_lake.llm.training import fold, labelled_sample
 
 BUCKETS = 1 << 20
@@ -158,6 +158,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents whose quality score reaches the threshold, all columns unchanged."""
+    small_batches(spark)
     columns, score = docs.columns, "_quality_score"
     model = fit_on_tables(docs, read_table(spark, data_dir, "labels"))
     return with_quality(docs, model, score).where(F.col(score) >= THRESHOLD).select(*columns)

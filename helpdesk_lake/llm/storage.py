@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from helpdesk_lake.session import shared_work_dir
 
 
+BATCH_BYTES = 4 << 20
+
+
 def new_folder(spark: SparkSession, name: str) -> str:
     """A path below the shared folder that no other run uses."""
     return f"{shared_work_dir(spark)}/{name}-{uuid4().hex}"
@@ -25,5 +28,10 @@ def stored(table: DataFrame, name: str) -> DataFrame:
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python in batches of a few megabytes, so that long ones do not fill an executor's memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")

@@ -45,23 +45,42 @@ def test_recurrent_gradients_match_differences():
 
 
 def test_language_sums_all_segmentations_of_a_word():
-    pieces = np.array(sorted(language._hash(x) for x in ("a", "b", "ab")), dtype=np.uint64)
+    pieces = language.hashed_pieces(("a", "b", "ab"))
     odds = np.zeros((4, 1))
     for piece, value in (("a", 0.5), ("b", 0.25), ("ab", 0.125)):
-        odds[np.searchsorted(pieces, np.uint64(language._hash(piece)))] = value
+        odds[np.searchsorted(pieces.hashes, np.uint64(language._hash(piece)))] = value
     block, found = language.letter_words(["abab"])
     spelling = language.spell(block, found.begin, found.length, pieces)
     # ab|ab, a|b|ab, ab|a|b and a|b|a|b
     assert language.forward(spelling, odds)[4, 0, 0] == pytest.approx((0.125 + 0.5 * 0.25) ** 2)
 
 
+def spelled_out(word, odds):
+    """The summed probability of every way to cut a word, each listed."""
+    if not word:
+        return 1.0
+    return sum(odds[word[:end]] * spelled_out(word[end:], odds) for end in range(1, len(word) + 1) if word[:end] in odds)
+
+
+def test_language_score_is_that_of_all_segmentations():
+    """For a whole text, words of up to 30 letters and digits inside words included."""
+    pieces = ["a", "b", "c", "ab", "bca", "abcabcabcab"]
+    model = language.fit(["abcab ab cab", "ccb bb abcabcabcabc"], ["x", "y"], language.hashed_pieces(pieces))
+    scale = language.PER_LETTER
+    at = {piece: np.searchsorted(model.pieces.hashes, np.uint64(language._hash(piece))) for piece in pieces}
+    chance = [np.prod([spelled_out(w, {p: model.odds[at[p], i] / scale ** len(p) for p in pieces}) for w in ("abc", "bcab", "abc" * 10)]) for i in (0, 1)]
+    names, scores = language.identify(model, ["Abc4bcab, " + "abc" * 10])
+    assert names == ["xy"[int(np.argmax(chance))]] and scores[0] == pytest.approx(max(chance) / sum(chance))
+
+
 def test_language_of_unseen_texts():
     pieces = language.vocabulary_pieces(os.path.join(os.environ["TOKENIZER_DIR"], language.VOCABULARY))
     english = "the river runs through the old town and its people walk along the water every morning"
     german = "der Fluss fließt durch die alte Stadt und die Leute gehen jeden Morgen am Wasser entlang"
     model = language.fit([english, german], ["en", "de"], pieces)
-    names, scores = language.identify(model, ["people walk through the town", "die Leute gehen durch die Stadt", "123 !", ""])
-    assert names == ["en", "de", "und", "und"] and (scores[:2] > 0.5).all() and (scores[2:] == 0).all()
+    names, scores = language.identify(model, ["people walk through the town", "die Leute gehen durch die Stadt", "123 !", "", "4you 2day", "x" * 5000])
+    assert names[:5] == ["en", "de", "und", "und", "en"] and (scores[:2] > 0.5).all() and (scores[2:4] == 0).all()
+    assert names[5] != "und" and np.isfinite(scores).all()
 
 
 def test_odd_rows_and_empty_tables(spark):
@@ -75,6 +94,6 @@ def test_odd_rows_and_empty_tables(spark):
         assert len(scores) == len(ODD) and all(0 <= x <= 1 for x in scores) and scores[1] == scores[2] == 0
         scores = [row.found for row in quality.with_quality(docs, quality.fit_on_tables(docs, known), "found").collect()]
         assert len(scores) == len(ODD) and all(0 <= x <= 1 for x in scores) and scores[1] == scores[2]
-    silent = language.fit([], [], np.zeros(0, dtype=np.uint64))
+    silent = language.fit([], [], language.hashed_pieces([]))
     assert {row.found.lang for row in language.with_language(docs, silent).collect()} == {"und"}
     assert quality.with_quality(docs.limit(0), quality.fit([], np.array([]))).count() == 0
