@@ -9,6 +9,7 @@ enough are the sorted sets themselves fetched and intersected.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -93,8 +94,8 @@ def rare_shingles(own: np.ndarray, crowded: np.ndarray) -> np.ndarray:
 
 
 def signature(own: np.ndarray) -> bytes:
-    """A bitmap with two to four bits for each shingle, at least 128 in all."""
-    bits = 1 << max(7, (2 * len(own)).bit_length())
+    """A bitmap with four to eight bits for each shingle, at least 128 in all."""
+    bits = 1 << max(7, (4 * len(own)).bit_length())
     marks = np.zeros(bits, dtype=np.uint8)
     marks[(own * _EDGE) >> np.uint64(32) & np.uint64(bits - 1)] = 1
     return np.packbits(marks).tobytes()
@@ -138,15 +139,15 @@ def enough_in_common(size, other_size):
 
 
 def _pairs_to_try(homes: pd.DataFrame, guests: pd.DataFrame) -> Iterator[tuple[int, np.ndarray]]:
-    """For each guest's number the home sets (sorted by size) that it may be similar to, the most hopeful first."""
+    """For each guest's number the home sets (sorted by size) of other classes that it may be similar to, the most hopeful first."""
     words = min(map(len, [*homes["bitmap"], *guests["bitmap"]])) // 8
     home_bits, guest_bits = _folded(homes["bitmap"], words), _folded(guests["bitmap"], words)
-    sizes = homes["n_shingles"].to_numpy()
-    for number, size in enumerate(guests["n_shingles"].to_numpy()):
+    sizes, home_classes = homes["n_shingles"].to_numpy(), homes["class"].to_numpy()
+    for number, (size, own_class) in enumerate(zip(guests["n_shingles"].to_numpy(), guests["class"].to_numpy(), strict=True)):
         low = np.searchsorted(sizes, -(-SIMILARITY * size // 100))
         high = np.searchsorted(sizes, 100 * size // SIMILARITY, side="right")
         spare = most_in_common(size, guest_bits[number], sizes[low:high], home_bits[low:high]) - enough_in_common(size, sizes[low:high])
-        hopeful = np.flatnonzero(spare >= 0)
+        hopeful = np.flatnonzero((spare >= 0) & (home_classes[low:high] != own_class))
         yield number, low + hopeful[np.argsort(-spare[hopeful], kind="stable")]
 
 
@@ -175,19 +176,21 @@ def _hopeful(rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def _links(rows: pd.DataFrame) -> pd.DataFrame:
-    """Pairs of a guest and a similar home set; one is enough for each class of guests."""
+    """Pairs of a guest and a similar home set; one is enough for any two classes."""
     out = []
     for homes, guests in _tiles(rows):
         home_sets, guest_sets = ([np.frombuffer(x, dtype=np.uint64) for x in side["shingles"]] for side in (homes, guests))
-        names, classes, done = homes["node"].to_numpy(), guests["class"].to_numpy(), set()
+        names, home_classes, linked = homes["node"].to_numpy(), homes["class"].to_numpy(), defaultdict(list)
         for number, others in _pairs_to_try(homes, guests):
-            own = guest_sets[number]
-            for at in others if classes[number] not in done else ():
+            own, done = guest_sets[number], linked[guests["class"].iat[number]]
+            others = others[~np.isin(home_classes[others], done)] if done else others
+            while len(others):
+                at, others = others[0], others[1:]
                 places = np.minimum(np.searchsorted(home_sets[at], own), len(home_sets[at]) - 1)
                 if (home_sets[at][places] == own).sum() >= enough_in_common(len(own), len(home_sets[at])):
                     out.append((guests["node"].iat[number], names[at]))
-                    done.add(classes[number])
-                    break
+                    done.append(home_classes[at])
+                    others = others[home_classes[others] != home_classes[at]]
     return pd.DataFrame(out, columns=["member", "leader"], dtype="int64")
 
 
@@ -211,8 +214,8 @@ def _in_tiles(homes: DataFrame, guests: DataFrame, details: DataFrame, compare:
     left = left.withColumn("home_block", own("home_blocks")).withColumn("guest_block", every("guest_blocks"))
     right = near.join(guest_blocks, ["home", "band"])
     right = right.withColumn("guest_block", own("guest_blocks")).withColumn("home_block", every("home_blocks"))
-    columns = [*_TILE, "node", "n_shingles"]
-    rows = left.select(*columns, F.lit(None).cast("long").alias("class"), F.lit(False).alias("guest")).unionAll(right.select(*columns, "class", F.lit(True)))
+    columns = [*_TILE, "node", "n_shingles", "class"]
+    rows = left.select(*columns, F.lit(False).alias("guest")).unionAll(right.select(*columns, F.lit(True)))
     rows = stored(rows, "tiles")
     tasks = (rows.agg(F.sum("n_shingles")).first()[0] or 0) // TILE_SHINGLES + 1
     packed = rows.join(details.drop("n_shingles"), "node").withColumn("task", F.pmod(F.xxhash64(*_TILE), F.lit(tasks)))
@@ -220,11 +223,10 @@ def _in_tiles(homes: DataFrame, guests: DataFrame, details: DataFrame, compare:
 
 
 def links_between(homes: DataFrame, guests: DataFrame, bitmaps: DataFrame, sets_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Links (``member``, ``leader``) between the ``guests`` (``home``, ``class``, ``node``) and the ``homes`` (``home``, ``node``) of equal ``home``."""
+    """Links (``member``, ``leader``) between the ``guests`` (``home``, ``class``, ``node``) and the ``homes`` (alike) of equal ``home``, where classes differ."""
     hopeful = _in_tiles(homes, guests, bitmaps, _hopeful, "home long, class long, node long, guest boolean")
     sets = stored(sets_of(hopeful.select("node").distinct()).join(bitmaps.select("node", "bitmap"), "node"), "shingle-sets")
-    homes = hopeful.where("not guest").select("home", "node").distinct()
-    guests = hopeful.where("guest").select("home", "class", "node").distinct()
+    homes, guests = (hopeful.where(side).drop("guest").distinct() for side in ("not guest", "guest"))
     return _in_tiles(homes, guests, sets, _links, "member long, leader long")
 
 
@@ -237,31 +239,27 @@ def linked_sets(rare: DataFrame, bitmaps: DataFrame, sets_of: Callable[[DataFram
 
     ``rare`` holds each set's rare shingles (``node``, ``key``), ``bitmaps`` its size and
     bitmap; ``sets_of`` gives the sets of some nodes.  First every set is compared with one
-    that it shares most of its rare shingles with, which finds nearly all links of large
-    groups at one comparison each.  Then classes that still share a rare shingle are
-    compared whole, until a link is found, so none is missed.
+    leader, which finds most links of large groups at one comparison each.  Then all sets
+    that share a rare shingle with a leader meet those outside its class, so no link is missed.
     """
-    by_key = rare.groupBy("key").agg(F.min("node").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    by_key = rare.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     met = stored(rare.join(by_key, "key"), "rare-shared")
-
-    shared = met.where("node != first").groupBy("node", "first").agg(F.count("*").alias("n"))
-    chosen = stored(shared.groupBy("node").agg(F.max_by("first", F.struct("n", "first")).alias("home")), "chosen")
-    first = links_between(chosen.select("home", F.col("home").alias("node")).distinct(), chosen.select("home", F.col("node").alias("class"), "node"), bitmaps, sets_of)
+    # What most copies were edited from shares its shingles with more sets than they do with one another.
+    rank = met.groupBy("node").agg(F.struct(F.sum("n").alias("sharing"), "node").alias("rank"))
+    leaders = met.join(rank, "node").groupBy("key").agg(F.max_by("node", "rank").alias("leader"))
+
+    shared = met.join(leaders, "key").where("node != leader").groupBy("node", "leader").agg(F.count("*").alias("n"))
+    chosen = stored(shared.groupBy("node").agg(F.max_by("leader", F.struct("n", "leader")).alias("home")), "chosen")
+    homes = chosen.select("home", F.col("home").alias("class"), F.col("home").alias("node")).distinct()
+    first = links_between(homes, chosen.select("home", F.col("node").alias("class"), "node"), bitmaps, sets_of)
     roots = components(first)
 
-    classes = _rooted(met.select("key", "node"), roots).select("key", "root").distinct()
-    several = classes.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    classes = stored(classes.join(several, "key"), "classes-met")
-    members = stored(_rooted(met.select("node").distinct(), roots), "class-members")
-    weight = stored(members.join(bitmaps.select("node", "n_shingles"), "node").groupBy("root").agg(F.sum("n_shingles").alias("weight")), "class-weights")
-    pairs = classes.join(classes.withColumnRenamed("root", "other"), "key").where("root < other").select("root", "other").distinct()
-    weighed = pairs.join(weight, "root").join(weight.toDF("other", "other_weight"), "other")
-    # The lighter class visits the heavier one.
-    heavier = F.col("weight") >= F.col("other_weight")
-    home, guest = (F.when(heavier, F.col(a)).otherwise(F.col(b)) for a, b in (("root", "other"), ("other", "root")))
-    visits = stored(weighed.select(home.alias("home"), guest.alias("class")), "visits")
-    homes = members.withColumnRenamed("root", "home").join(visits.select("home").distinct(), "home")
-    guests = visits.join(members.withColumnRenamed("root", "class"), "class")
+    # Keys with one leader have much the same sets, so these meet once for all of them.
+    led = stored(_rooted(met.join(leaders, "key").select("leader", "node").distinct(), roots), "led")
+    own = led.where("leader = node").select("leader", F.col("root").alias("leader_root"))
+    guests = led.join(own, "leader").where("root != leader_root").select(F.col("leader").alias("home"), F.col("root").alias("class"), "node")
+    guests = stored(guests, "outside-leaders-class")
+    homes = led.select(F.col("leader").alias("home"), F.col("root").alias("class"), "node").join(guests.select("home").distinct(), "home")
     return components(first.unionAll(links_between(homes, guests, bitmaps, sets_of)))
 
 
