@@ -22,6 +22,7 @@ from helpdesk_lake.functions.metrics import (
     count_true,
     pct,
     ratio,
+    raw_pct,
     round_half_away,
     seconds_median_to_minutes,
 )
@@ -164,6 +165,63 @@ def reopen_rate_weekly(facts: DataFrame, parts: DataFrame) -> DataFrame:
     )
 
 
+def csat_weighted_weekly(facts: DataFrame) -> DataFrame:
+    """Per creation week of inbound support conversations: positive share, plain and corrected for who rates.
+
+    Slowly answered customers rate less often, which makes the plain share look too good.
+    The corrected one weighs each response band by all its conversations, rated or not;
+    bands without a rating stay out, and ``pct_covered`` tells how many are in.
+    """
+    bands = scoped_facts(facts, inbound=True).groupBy("conversation_created_week", "frt_bucket").agg(
+        _n().alias("n"), count_true(F.col("has_csat")).alias("rated"), count_true(F.col("is_csat_positive")).alias("positive")
+    )
+    covered = F.when(F.col("rated") > 0, F.col("n"))
+    weighted = F.sum(covered * (F.col("positive") / F.nullif("rated", F.lit(0)))) * 100 / F.sum(covered)
+    n, n_rated = F.sum("n"), F.sum("rated")
+    return bands.groupBy("conversation_created_week").agg(
+        n.alias("nb_conversations"),
+        n_rated.alias("nb_rated"),
+        raw_pct(F.sum("positive"), n_rated).alias("pct_csat_positive"),
+        weighted.alias("weighted_pct_csat_positive"),
+        raw_pct(F.coalesce(F.sum(covered), F.lit(0)), n).alias("pct_covered"),
+    ).orderBy("conversation_created_week")
+
+
+def kpi_cube(facts: DataFrame) -> DataFrame:
+    """Support KPIs by week, first responder and tag, and by every combination of them.
+
+    ``by_week``, ``by_agent`` and ``by_tag`` tell what a row is split by; the other
+    dimensions are NULL in it.  Split by tag, a conversation counts under each of its
+    tags, or under NULL if it has none.
+    """
+    tags = F.array_distinct(F.filter("tag_names", lambda t: t.isNotNull()))
+    tags = F.when(F.size(tags) > 0, tags).otherwise(F.array(F.lit(None).cast("string")))
+    views = F.concat(
+        F.array(F.struct(F.lit(False).alias("by_tag"), F.lit(None).cast("string").alias("tag_name"))),
+        F.transform(tags, lambda t: F.struct(F.lit(True).alias("by_tag"), t.alias("tag_name"))),
+    )
+    measures = ("is_replied_under_5min", "is_csat_positive", "has_csat", "frt_seconds", "resolution_minutes")
+    rows = scoped_facts(facts).select(
+        "conversation_created_week", F.col("first_responder_admin_id").alias("admin_id"), *measures, F.inline(views)
+    )
+    week, agent, tag = F.col("conversation_created_week"), F.col("admin_id"), [F.col("by_tag"), F.col("tag_name")]
+    n, rated = _n(), count_true(F.col("has_csat"))
+    figures = rows.groupingSets([[week, agent, *tag], [week, *tag], [agent, *tag], tag], week, agent, *tag).agg(
+        (F.grouping(week) == 0).alias("by_week"),
+        (F.grouping(agent) == 0).alias("by_agent"),
+        n.alias("volume"),
+        pct(count_true(F.col("is_replied_under_5min")), n).alias("pct_under_5min"),
+        pct(count_true(F.col("is_csat_positive")), rated).alias("pct_csat_positive"),
+        pct(rated, n).alias("pct_csat_response"),
+        seconds_median_to_minutes(F.median("frt_seconds")).alias("median_frt_min"),
+        round_half_away(F.median("resolution_minutes"), 1).alias("median_resolution_min"),
+    )
+    return figures.select(
+        "by_week", "by_agent", "by_tag", "conversation_created_week", "admin_id", "tag_name", "volume",
+        "pct_under_5min", "pct_csat_positive", "pct_csat_response", "median_frt_min", "median_resolution_min",
+    )
+
+
 def order_by_frt_band(df: DataFrame, cfg: SupportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Sort rows by band, fastest first, then no reply, then outbound, adding the display label."""
     return df.withColumn("label", band_label(F.col("frt_bucket"), cfg)).orderBy(band_rank(F.col("frt_bucket"), cfg))

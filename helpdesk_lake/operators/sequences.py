@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from helpdesk_lake.functions.metrics import boundary_diff
 from helpdesk_lake.operators.ordered import add_earlier
 from helpdesk_lake.operators.reports import scoped_facts
+from helpdesk_lake.sources.tables import stored
 
 EVENT_ORDER = ("created_at", "part_id")
 
@@ -140,3 +141,88 @@ def daily_backlog(facts: DataFrame, parts: DataFrame) -> DataFrame:
     )
     change = F.col("nb_created") + F.col("nb_reopened") - F.col("nb_closed")
     return filled.withColumn("nb_open", F.sum(change).over(Window.orderBy("date_day"))).orderBy("date_day")
+
+
+def resolution_time_split(facts: DataFrame, parts: DataFrame) -> DataFrame:
+    """Seconds that each closed support conversation waited for the team, for the customer, snoozed and closed.
+
+    A conversation waits for the team at first and after a customer's message, for the
+    customer after an agent's.  Only an ``Open`` event ends a closed spell; messages
+    and snoozes in between count as nothing.  The four columns add up to the time from
+    creation to the last close; events before creation count as happening at creation.
+    """
+    key, group = "conversation_id", F.col("part_group")
+    created, closed = F.col("conversation_created_at"), F.col("closed_at")
+    solved = scoped_facts(facts).filter(closed >= created).select(key, created, closed)
+    leads_to = (
+        F.when(group == "Close", "closed")
+        .when(group == "Open", "open")
+        .when(group == "Snooze", "snoozed")
+        .when(is_customer_message(), "team")
+        .when(F.col("is_message") & (F.col("author_type") == "admin"), "customer")
+    )
+    events = parts.select(key, *EVENT_ORDER, leads_to.alias("leads_to")).filter(F.col("leads_to").isNotNull())
+
+    kind = F.col("leads_to")
+    gated = add_earlier(events.join(solved, key), key, EVENT_ORDER, latest={"gate": F.when(kind.isin("closed", "open"), kind)})
+    heard = gated.filter((F.coalesce("gate", F.lit("open")) == "open") | (kind == "open")).drop("gate")
+    # Opening returns a closed or snoozed conversation to the team, and leaves one that waits for the customer as it is.
+    followed = add_earlier(heard, key, EVENT_ORDER, latest={"before": F.when(kind != "open", kind)})
+    state = F.when(kind != "open", kind).when(F.col("before") == "customer", "customer").otherwise("team")
+    states = followed.withColumn("state", state).drop("leads_to", "before")
+    spells = add_earlier(states, key, EVENT_ORDER, latest={"next_at": F.col("created_at")}, backwards=True)
+
+    def within(moment: Column) -> Column:
+        return F.least(F.greatest(moment, created), closed)
+
+    seconds = boundary_diff("second", within(F.col("created_at")), within(F.coalesce("next_at", closed)))
+    others = ("customer", "snoozed", "closed")
+    spent = spells.groupBy(key).agg(*[F.sum(F.when(F.col("state") == s, seconds).otherwise(0)).alias(f"{s}_seconds") for s in others])
+    filled = solved.join(spent, key, "left").fillna(0, [f"{s}_seconds" for s in others])
+    rest = boundary_diff("second", created, closed) - sum(F.col(f"{s}_seconds") for s in others)
+    return filled.select(key, rest.alias("team_seconds"), *[f"{s}_seconds" for s in others])
+
+
+def agent_open_load(facts: DataFrame, parts: DataFrame, support: DataFrame) -> DataFrame:
+    """Open support conversations that each support agent holds: most at once, mean and at the end of each UTC day.
+
+    A conversation counts for the agent it was last assigned to, as long as it is open.
+    Every agent has a row for every day of :func:`daily_backlog`.
+    """
+    key, day_micros = "conversation_id", 86_400_000_000
+    scope = scoped_facts(facts).select(key, "conversation_created_at")
+    nobody = F.lit(None).cast("string")
+    # A conversation's creation sorts before whatever happens at the same time.
+    begun = scope.select(key, F.col("conversation_created_at").alias("created_at"), F.lit(0).alias("rank"), F.lit(None).cast("bigint").alias("part_id"), F.lit(True).alias("opens"), nobody.alias("assignee"))
+    switched = closings_and_reopenings(facts, parts).select(key, "created_at", F.lit(1).alias("rank"), "part_id", (F.col("part_group") == "Open").alias("opens"), nobody.alias("assignee"))
+    switches = stored(begun.unionAll(switched), "switches")
+    first, last = switches.agg(F.to_date(F.min("created_at")), F.to_date(F.max("created_at"))).first()
+    assigned = parts.filter(F.col("is_assignment") & F.col("assigned_to_id").isNotNull()).join(scope, key, "left_semi")
+    assigned = assigned.select(key, "created_at", F.lit(1).alias("rank"), "part_id", F.lit(None).cast("boolean").alias("opens"), F.col("assigned_to_id").alias("assignee"))
+
+    opens, assignee = F.col("opens"), F.col("assignee")
+    line = add_earlier(switches.unionAll(assigned), key, ("created_at", "rank", "part_id"), latest={"was_open": opens, "held_by": assignee})
+    before = F.when(F.col("was_open"), F.col("held_by"))
+    after = F.when(F.coalesce(opens, "was_open"), F.coalesce(assignee, "held_by"))
+    moved = line.filter(~before.eqNullSafe(after)).select(
+        "created_at", F.inline(F.array(F.struct(before.alias("admin_id"), F.lit(-1).alias("change")), F.struct(after.alias("admin_id"), F.lit(1).alias("change"))))
+    )
+    days = support.select("admin_id", F.explode(F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"))).alias("date_day"))
+    midnights = days.select(F.col("date_day").cast("timestamp").alias("created_at"), "admin_id", F.lit(0).alias("change"))
+    # Changes at one moment are netted first, so that a state without duration never counts.
+    net = moved.join(support, "admin_id", "left_semi").select("created_at", "admin_id", "change").unionAll(midnights)
+    net = net.groupBy("admin_id", "created_at").agg(F.sum("change").alias("change")).withColumn("date_day", F.to_date("created_at"))
+
+    moment = Window.partitionBy("admin_id", "date_day").orderBy("created_at")
+    left_of_day = day_micros - (F.unix_micros("created_at") - F.unix_micros(F.col("date_day").cast("timestamp")))
+    daily = net.withColumn("held", F.sum("change").over(moment)).groupBy("admin_id", "date_day").agg(
+        F.max("held").alias("highest"), F.sum("change").alias("change"), F.sum(F.col("change") * left_of_day).alias("micros")
+    )
+    carried = F.coalesce(F.sum("change").over(Window.partitionBy("admin_id").orderBy("date_day").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    return daily.withColumn("carried", carried).select(
+        "admin_id",
+        "date_day",
+        (F.col("carried") + F.col("highest")).alias("max_open"),
+        (F.col("carried") + F.col("micros") / day_micros).alias("avg_open"),
+        (F.col("carried") + F.col("change")).alias("nb_open_end"),
+    )

@@ -12,7 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from helpdesk_lake.operators import agents, approx, audit, conversations, customers, quality, reports, restatement, sequences
+from helpdesk_lake.operators import agents, approx, audit, conversations, customers, forecast, quality, reports, restatement, sequences
 from helpdesk_lake.plans import publish
 from helpdesk_lake.plans.marts import build_support_marts as _build_support_marts
 from helpdesk_lake.plans.models import SupportModels
@@ -159,6 +159,12 @@ def repeat_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.repeat_contacts(customers.conversations_with_customer(m.raw_conversations, m.staged_parts))
 
 
+def resolution_time_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each closed support conversation waited for the team, for the customer, snoozed and closed."""
+    m = _with_stored_facts(spark, _models(spark, data_dir), "resolution_time_split")
+    return sequences.resolution_time_split(m.facts, m.staged_parts)
+
+
 def orphan_parts_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events whose conversation is missing, and events without a conversation id."""
     m = _models(spark, data_dir)
@@ -215,6 +221,12 @@ def agent_daily_activity(spark: SparkSession, data_dir: str, root: str | None =
     return read_table(spark, root, "marts", "fct_agent_daily_activity")
 
 
+def agent_open_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open conversations that each support agent holds, day by day: most at once, mean and at the day's end."""
+    m = _with_stored_facts(spark, _models(spark, data_dir), "agent_open_load")
+    return sequences.agent_open_load(m.facts, m.staged_parts, m.support)
+
+
 def agent_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per support first name: first replies, median FRT, SLA share, ratings and CSAT shares."""
     m = _models(spark, data_dir)
@@ -403,6 +415,28 @@ def csat_remarks_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.csat_remarks_feed(_models(spark, data_dir).facts)
 
 
+def csat_weighted_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly positive rating share, corrected for slowly answered customers rating less often."""
+    return reports.csat_weighted_weekly(_models(spark, data_dir).facts)
+
+
+def weekly_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Support conversations expected in each of the next thirteen weeks, with a range from past errors."""
+    return forecast.weekly_volume_forecast(_models(spark, data_dir).facts)
+
+
+def kpi_store(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Support KPIs by week, agent, topic and every combination, stored as ``<root>/dashboard/support_kpis``.
+
+    ``root`` is ``published`` in the shared work folder unless given; every run replaces the table.
+    """
+    root = root or f"{shared_work_dir(spark)}/published"
+    # Computed aside first: a run that fails on the way leaves the stored table as it was.
+    figures = stored(reports.kpi_cube(_models(spark, data_dir).facts), "kpi_store")
+    write_table(figures, root, publish.DASHBOARD_LAYER, "support_kpis")
+    return read_table(spark, root, publish.DASHBOARD_LAYER, "support_kpis")
+
+
 # Approximate aggregates ----------------------------------------------------
 
 def approx_weekly_frt_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

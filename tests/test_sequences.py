@@ -89,6 +89,69 @@ def plain_backlog(facts, parts):
     return out
 
 
+def plain_split(facts, parts):
+    """Seconds per state of each closed support conversation, following its events one by one."""
+    out = []
+    events = by_conversation(parts, lambda r: True)
+    for f in facts.collect():
+        if not f.is_handled_by_support or f.closed_at is None or f.closed_at < f.conversation_created_at:
+            continue
+        state, since, spent = "team", f.conversation_created_at, Counter()
+        for r in events[f.conversation_id]:
+            new = state
+            if state == "closed":
+                new = "team" if r.part_group == "Open" else state
+            elif r.part_group in ("Close", "Snooze"):
+                new = {"Close": "closed", "Snooze": "snoozed"}[r.part_group]
+            elif r.part_group == "Open":
+                new = "team" if state == "snoozed" else state
+            elif r.is_message:
+                new = {"user": "team", "lead": "team", "admin": "customer"}.get(r.author_type, state)
+            now = min(max(r.created_at, f.conversation_created_at), f.closed_at)
+            spent[state] += crossed(since, now, 1)
+            state, since = new, now
+        spent[state] += crossed(since, f.closed_at, 1)
+        out.append((f.conversation_id, *(spent[s] for s in ("team", "customer", "snoozed", "closed"))))
+    return sorted(out)
+
+
+def plain_load(facts, parts, support):
+    """Conversations held per agent and day, from the spells in which each was open and theirs."""
+    events, spells = by_conversation(parts, lambda r: True), defaultdict(list)
+    for f in facts.collect():
+        if not f.is_handled_by_support:
+            continue
+        created, holder, is_open, since = f.conversation_created_at, None, False, None
+        line = [(r.created_at, 1, r) for r in events[f.conversation_id]] + [(created, 0, None)]
+        for at, _, r in sorted(line, key=lambda x: x[:2]) + [(dt.datetime(2100, 1, 1), 1, None)]:
+            before = holder if is_open else None
+            if r is None:
+                is_open = at == created
+            elif r.is_assignment and r.assigned_to_id is not None:
+                holder = r.assigned_to_id
+            elif r.part_group in ("Close", "Open") and at >= created:
+                is_open = r.part_group == "Open"
+            if before != (holder if is_open else None):
+                if before is not None and since < at:
+                    spells[before].append((since, at))
+                since = at
+    out = []
+    for day, *_ in plain_backlog(facts, parts):
+        start = dt.datetime.combine(day, dt.time())
+        end = start + dt.timedelta(days=1)
+        for agent in support.collect():
+            held = [(max(a, start), min(b, end), b) for a, b in spells[agent.admin_id] if a < end and b > start]
+            most = max((sum(a <= at < b for a, b, _ in held) for at, *_ in held), default=0)
+            mean = sum((b - a).total_seconds() for a, b, _ in held) / 86400
+            out.append((agent.admin_id, day, most, round(mean, 6), sum(last >= end for *_, last in held)))
+    return sorted(out)
+
+
+def load(m):
+    rows = sequences.agent_open_load(m.facts, m.staged_parts, m.support).collect()
+    return sorted((r.admin_id, r.date_day, r.max_open, round(r.avg_open, 6), r.nb_open_end) for r in rows)
+
+
 def plain(df):
     return sorted((tuple(r) for r in df.collect()), key=str)
 
@@ -99,6 +162,9 @@ def test_landed_events_give_what_plain_loops_give(landed):
     assert plain(sequences.assignee_history(parts, landed.messages)) == sorted(plain_history(parts), key=str)
     assert [tuple(r) for r in sequences.daily_backlog(landed.facts, parts).collect()] == plain_backlog(landed.facts, parts)
 
+    assert sorted(map(tuple, sequences.resolution_time_split(landed.facts, parts).collect())) == plain_split(landed.facts, parts)
+    assert load(landed) == plain_load(landed.facts, parts, landed.support)
+
 
 @pytest.fixture(scope="module")
 def odd(spark):
@@ -136,6 +202,9 @@ def test_odd_events(odd):
     assert [(h[1], h[2], h[6], h[7]) for h in history] == [(1, "100", 180, 1), (2, "101", 0, 0), (3, "100", None, 1)]
     backlog = [tuple(r)[1:] for r in sequences.daily_backlog(odd.facts, odd.staged_parts).collect()]
     assert backlog == [(1, 1, 0, 0), (0, 0, 0, 0), (0, 0, 1, 1)]
+    split = plain(sequences.resolution_time_split(odd.facts, odd.staged_parts))
+    assert split == plain_split(odd.facts, odd.staged_parts) and sum(split[0][1:]) == 7 * 3600
+    assert load(odd) == plain_load(odd.facts, odd.staged_parts, odd.support)
 
 
 def test_empty_exports(spark):
@@ -143,6 +212,8 @@ def test_empty_exports(spark):
     assert sequences.reply_waits(m.staged_parts).isEmpty()
     assert sequences.assignee_history(m.staged_parts, m.messages).isEmpty()
     assert sequences.daily_backlog(m.facts, m.staged_parts).isEmpty()
+    assert sequences.resolution_time_split(m.facts, m.staged_parts).isEmpty()
+    assert sequences.agent_open_load(m.facts, m.staged_parts, m.support).isEmpty()
 
 
 def test_slices_of_a_busy_key_join_up(spark):
