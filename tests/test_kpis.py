@@ -67,9 +67,12 @@ def test_range_holds_for_weeks_held_out(spark):
     days = spark.range(7 * 60).selectExpr("date_add(DATE'2024-09-02', CAST(id AS INT)) AS day", "CAST(10 + pmod(xxhash64(id), 15) AS INT) AS n")
     facts = days.select(F.col("day").cast("timestamp").alias("conversation_created_at"), F.explode(F.sequence(F.lit(1), "n")), F.lit(True).alias("is_handled_by_support"))
     actual = {r.week_start: r.volume for r in forecast.weekly_volumes(facts).collect()}
-    ahead = forecast.weekly_volume_forecast(facts.filter(F.col("conversation_created_at") < F.lit(min(actual) + dt.timedelta(weeks=47)))).collect()
-    within = sum(r.low <= actual[r.week_start] <= r.high for r in ahead)
-    assert len(ahead) == 13 and within >= 9
+    judged = []
+    # Three spans of thirteen weeks, each forecast from the weeks before it.
+    for known in (21, 34, 47):
+        before = facts.filter(F.col("conversation_created_at") < F.lit(min(actual) + dt.timedelta(weeks=known)))
+        judged += [r.low <= actual[r.week_start] <= r.high for r in forecast.weekly_volume_forecast(before).collect()]
+    assert len(judged) == 39 and abs(sum(judged) / 39 - forecast.RANGE_SHARE) <= 0.15
 
 
 def test_volumes_of_a_growing_team_and_of_none(spark):
