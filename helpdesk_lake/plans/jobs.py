@@ -12,7 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from helpdesk_lake.operators import agents, approx, audit, conversations, customers, forecast, quality, reports, restatement, sequences
+from helpdesk_lake.operators import agents, approx, audit, conversations, customers, forecast, quality, reports, restatement, risk, sequences
 from helpdesk_lake.plans import publish
 from helpdesk_lake.plans.marts import build_support_marts as _build_support_marts
 from helpdesk_lake.plans.models import SupportModels
@@ -420,6 +420,13 @@ def csat_weighted_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.csat_weighted_weekly(_models(spark, data_dir).facts)
 
 
+def negative_csat_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every open support conversation with its risk of a negative rating, from response time, tags and history."""
+    m = _with_stored_facts(spark, _models(spark, data_dir), "negative_csat_risk")
+    customer_of = customers.conversations_with_customer(m.raw_conversations, m.staged_parts).select("conversation_id", "customer_id")
+    return risk.negative_csat_risk(stored(risk.with_signs(m.facts, customer_of), "negative_csat_risk"))
+
+
 def weekly_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Support conversations expected in each of the next thirteen weeks, with a range from past errors."""
     return forecast.weekly_volume_forecast(_models(spark, data_dir).facts)
