@@ -12,7 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from helpdesk_lake.operators import agents, approx, audit, conversations, customers, forecast, quality, reports, restatement, risk, sequences
+from helpdesk_lake.operators import agents, approx, audit, conversations, customers, forecast, quality, reports, restatement, risk, sequences, themes
 from helpdesk_lake.plans import publish
 from helpdesk_lake.plans.marts import build_support_marts as _build_support_marts
 from helpdesk_lake.plans.models import SupportModels
@@ -444,6 +444,11 @@ def kpi_store(spark: SparkSession, data_dir: str, root: str | None = None) -> Da
     return read_table(spark, root, publish.DASHBOARD_LAYER, "support_kpis")
 
 
+def remark_themes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Written remarks sorted into bugs, usage questions and feature requests."""
+    return themes.remark_themes(_models(spark, data_dir).facts)
+
+
 # Approximate aggregates ----------------------------------------------------
 
 def approx_weekly_frt_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
