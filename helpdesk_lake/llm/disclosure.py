@@ -93,6 +93,8 @@ def contexts(text: str, values: list[Span]) -> list[tuple[int, int, int, int, in
         before = [m.span() for m in takewhile(lambda m: m.start() < start, _WORD.finditer(text, first))][-REACH:]
         after = [m.span() for m in islice(takewhile(lambda m: m.start() < last, _WORD.finditer(text, end)), REACH)]
         near = [(a, b) for a, b in before + after if not any(a < y and x < b for _, x, y in values)]
+        if not near:
+            continue
         terms = [text[a:b].lower() for a, b in near]
         value, context = _number(text[start:end].lower()), _number(" ".join(terms))
         out += [(value, context, _number(term), a, b) for term, (a, b) in zip(terms, near, strict=True)]
