@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -28,6 +29,8 @@ SIMILARITY = 85
 BUCKETS, FULLEST = 1 << 20, 1 << 13
 #: A tile holds about so many shingles on either side.
 TILE_SHINGLES = 2_000_000
+#: The tiles compared at once hold about so many times the shingles of all sets.
+SETS_AT_ONCE = 8
 _EDGE = np.uint64(0x5851F42D4C957F2D)
 
 
@@ -126,11 +129,14 @@ def _folded(bitmaps: pd.Series, words: int) -> np.ndarray:
     return np.stack([np.bitwise_or.reduce(np.frombuffer(x, dtype=np.uint64).reshape(-1, words), axis=0) for x in bitmaps])
 
 
-def most_in_common(own_size: int, own: np.ndarray, sizes: np.ndarray, others: np.ndarray) -> np.ndarray:
+def unseen(sizes: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """So many shingles of each set share their bit with another of its own."""
+    return sizes - np.bitwise_count(bits).sum(axis=1, dtype=np.int64)
+
+
+def most_in_common(own: np.ndarray, own_unseen: int, others: np.ndarray, others_unseen: np.ndarray) -> np.ndarray:
     """At most so many shingles has a set in common with each other one: bits that only one side has set are shingles that only it holds."""
-    mine = own_size - np.bitwise_count(own & ~others).sum(axis=1, dtype=np.int64)
-    theirs = sizes - np.bitwise_count(others & ~own).sum(axis=1, dtype=np.int64)
-    return np.minimum(mine, theirs)
+    return np.bitwise_count(own & others).sum(axis=1, dtype=np.int64) + np.minimum(own_unseen, others_unseen)
 
 
 def enough_in_common(size, other_size):
@@ -143,10 +149,12 @@ def _pairs_to_try(homes: pd.DataFrame, guests: pd.DataFrame) -> Iterator[tuple[i
     words = min(map(len, [*homes["bitmap"], *guests["bitmap"]])) // 8
     home_bits, guest_bits = _folded(homes["bitmap"], words), _folded(guests["bitmap"], words)
     sizes, home_classes = homes["n_shingles"].to_numpy(), homes["class"].to_numpy()
+    home_unseen, guest_unseen = unseen(sizes, home_bits), unseen(guests["n_shingles"].to_numpy(), guest_bits)
     for number, (size, own_class) in enumerate(zip(guests["n_shingles"].to_numpy(), guests["class"].to_numpy(), strict=True)):
         low = np.searchsorted(sizes, -(-SIMILARITY * size // 100))
         high = np.searchsorted(sizes, 100 * size // SIMILARITY, side="right")
-        spare = most_in_common(size, guest_bits[number], sizes[low:high], home_bits[low:high]) - enough_in_common(size, sizes[low:high])
+        most = most_in_common(guest_bits[number], guest_unseen[number], home_bits[low:high], home_unseen[low:high])
+        spare = most - enough_in_common(size, sizes[low:high])
         hopeful = np.flatnonzero((spare >= 0) & (home_classes[low:high] != own_class))
         yield number, low + hopeful[np.argsort(-spare[hopeful], kind="stable")]
 
@@ -199,7 +207,8 @@ def _in_tiles(homes: DataFrame, guests: DataFrame, details: DataFrame, compare:
 
     A tile holds the home sets of one size band, and those guests that are of this
     band or next to it.  Where either side is large it is cut into blocks, and every
-    block of one meets every block of the other.
+    block of one meets every block of the other.  A set can stand in many tiles, so these
+    take turns: what is on disk at once grows with the sets, not with their tiles.
     """
     band = F.floor(F.log("n_shingles") / F.log(F.lit(100 / SIMILARITY))).alias("band")
     size = details.select("node", "n_shingles", band)
@@ -217,9 +226,15 @@ def _in_tiles(homes: DataFrame, guests: DataFrame, details: DataFrame, compare:
     columns = [*_TILE, "node", "n_shingles", "class"]
     rows = left.select(*columns, F.lit(False).alias("guest")).unionAll(right.select(*columns, F.lit(True)))
     rows = stored(rows, "tiles")
-    tasks = (rows.agg(F.sum("n_shingles")).first()[0] or 0) // TILE_SHINGLES + 1
-    packed = rows.join(details.drop("n_shingles"), "node").withColumn("task", F.pmod(F.xxhash64(*_TILE), F.lit(tasks)))
-    return stored(packed.groupBy("task").applyInPandas(compare, schema), "compared")
+    held = lambda table: table.agg(F.sum("n_shingles")).first()[0] or 0
+    in_tiles = held(rows)
+    tasks, turns = in_tiles // TILE_SHINGLES + 1, in_tiles // (SETS_AT_ONCE * max(held(details), 1)) + 1
+    rows = rows.withColumn("task", F.pmod(F.xxhash64(*_TILE), F.lit(tasks)))
+    compared = []
+    for turn in range(min(tasks, turns)):
+        packed = rows.where(F.col("task") % min(tasks, turns) == turn).join(details.drop("n_shingles"), "node")
+        compared.append(stored(packed.groupBy("task").applyInPandas(compare, schema), "compared"))
+    return reduce(DataFrame.unionAll, compared)
 
 
 def links_between(homes: DataFrame, guests: DataFrame, bitmaps: DataFrame, sets_of: Callable[[DataFrame], DataFrame]) -> DataFrame:

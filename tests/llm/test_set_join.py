@@ -63,6 +63,20 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, shingles):
     assert sorted(map(tuple, got)) == plain_components(rows)
 
 
+def test_sets_in_many_tiles_are_compared_in_turns(spark, monkeypatch):
+    """What one comparison shuffles is bounded by the sets, however many tiles they stand in."""
+    steps, write = [], set_join.stored
+    monkeypatch.setattr(set_join, "stored", lambda table, name: steps.append(name) or write(table, name))
+    monkeypatch.setattr(set_join, "TILE_SHINGLES", 500)
+    monkeypatch.setattr(set_join, "SETS_AT_ONCE", 1)
+    passages = [prose(1000 + i, 6) for i in range(12)]
+    rows = [(i, " ".join([*random.Random(i).sample(passages, 6), prose(i, 2)])) for i in range(120)]
+    got = set_join.similar_documents(documents(spark, rows)).collect()
+    assert sorted(map(tuple, got)) == plain_components(rows)
+    # Each of the two comparisons reads bitmaps, then sets: four steps if all tiles were compared at once.
+    assert steps.count("compared") > 4
+
+
 def tile(homes, guests, classes):
     """The rows of one tile, with each set's number as its node."""
     rows = [(1, 0, 0, 0, i, len(own), set_join.signature(own), own.tobytes(), -1, False) for i, own in enumerate(homes)]
