@@ -24,11 +24,10 @@ from helpdesk_lake.llm.storage import read_table, small_batches, stored
 
 SHINGLE_WORDS, SIMILARITY = 5, 0.8
 SAMPLES, BAND_SAMPLES, PERMUTATIONS = 64, 6, 4
-#: Groups of up to so many texts are compared whole.  Larger ones fall into smaller groups by more samples (each time
-#: by so many more than before), first over two choices: texts of the least similarity agree in one of them on average.
-SMALL, MORE_SAMPLES, CHOICES = 16, 3, 2
 #: Texts that agree in fewer of their samples are not similar enough; of pairs at the least similarity, about one in fifty million does.
 LEAST_AGREEING = SAMPLES // 2
+#: The texts on either side of a tile have about so many characters, each counted with some more for its samples.
+TILE_CHARS, SAMPLE_CHARS = 8_000_000, 500
 #: Documents are counted per bucket of shingles, so the table of counts never grows.
 COUNT_BUCKETS = 1 << 16
 COMMON_SHARE = 0.1
@@ -134,19 +133,31 @@ def samples(texts: list[str], rarity: np.ndarray) -> list[np.ndarray | None]:
 
 
 def band_keys(drawn: np.ndarray) -> np.ndarray:
-    """One key per band, from a text's samples."""
+    """One key per band, from a text's samples (or from one row of samples per text)."""
     weights = 2 * np.arange(BAND_SAMPLES, dtype=np.uint64) + np.uint64(1)
-    return tb.mix((drawn.view(np.uint64)[bands()] * weights).sum(axis=1, dtype=np.uint64)).view(np.int64)
+    return tb.mix((drawn.view(np.uint64)[..., bands()] * weights).sum(axis=-1, dtype=np.uint64)).view(np.int64)
+
+
+def weighted_sets(texts: list[str], rarity: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Each text's distinct shingles, sorted, and their weights."""
+    grams, times, starts = shingles(texts)
+    weights = np.exp(log_weights(grams, times, rarity)).astype(float)
+    return [(grams[a:b], weights[a:b]) for a, b in zip(starts[:-1], starts[1:], strict=True)]
+
+
+def overlap(left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray, np.ndarray]) -> float:
+    """Weighted Jaccard similarity of two weighted sets: summed minima over summed maxima of their weights."""
+    (grams, weights), (others, other_weights) = left, right
+    if not len(grams) or not len(others):
+        return 0.0
+    at = np.minimum(np.searchsorted(others, grams), len(others) - 1)
+    both = others[at] == grams
+    shared = np.minimum(weights[both], other_weights[at[both]]).sum()
+    return float(shared / max(weights.sum() + other_weights.sum() - shared, 1e-9))
 
 
 def similarity(left: str, right: str, rarity: np.ndarray) -> float:
-    """Weighted Jaccard similarity of two texts: summed minima over summed maxima of their weights."""
-    grams, times, starts = shingles([left, right])
-    weights = np.exp(log_weights(grams, times, rarity))
-    a, b = slice(0, starts[1]), slice(starts[1], None)
-    _, at_a, at_b = np.intersect1d(grams[a], grams[b], assume_unique=True, return_indices=True)
-    shared = np.minimum(weights[a][at_a], weights[b][at_b]).sum()
-    return float(shared / max(weights.sum() - shared, 1e-9))
+    return overlap(*weighted_sets([left, right], rarity))
 
 
 def _promising(pairs: DataFrame, distinct: DataFrame) -> DataFrame:
@@ -167,7 +178,10 @@ def _verified(pairs: DataFrame, texts: DataFrame, rarity) -> DataFrame:
 
     @F.pandas_udf("double")
     def compare(left: pd.Series, right: pd.Series) -> pd.Series:
-        return pd.Series([similarity(a, b, rarity.value) for a, b in zip(left, right, strict=True)], dtype=float)
+        # A text that stands in many pairs is cut into shingles once.
+        numbers, texts = pd.factorize(pd.concat([left, right]))
+        sets = [own for block in tb.text_blocks(pd.Series(texts), BLOCK_CHARS) for own in weighted_sets(block, rarity.value)]
+        return pd.Series([overlap(sets[a], sets[b]) for a, b in zip(numbers[: len(left)], numbers[len(left) :], strict=True)], dtype=float)
 
     members = texts.select(F.col("node").alias("member"), F.col("text").alias("member_text"))
     leaders = texts.select(F.col("node").alias("leader"), F.col("text").alias("leader_text"))
@@ -206,56 +220,123 @@ def _shared_bands(distinct: DataFrame) -> DataFrame:
     return shared.drop("size").join(shared.groupBy("node").agg(rank.alias("rank")), "node")
 
 
-def linked_classes(distinct: DataFrame, text_of: Callable[[DataFrame], DataFrame], rarity) -> DataFrame | None:
-    """``node`` and ``root`` of the texts that belong to a class with others; None if no two share a band.
+def linked_classes(distinct: DataFrame, text_of: Callable[[DataFrame], DataFrame], rarity) -> DataFrame:
+    """``node`` and ``root`` of the texts that belong to a class with others.
 
-    In each band, the texts that share a key are compared with the one of highest
-    rank, which most of them were likely edited from.  As long as a group holds
-    several classes, all its other texts stay in it, matched or not, since any of
-    them may be what links two classes.  In a small group, the texts outside the
-    leader's class are then compared with all others; large ones fall into smaller
-    groups by more samples and get leaders anew.  Similar texts share several bands
-    and several choices of further samples, so they meet in some small group, while
-    a text has no more partners in a large group than in a small one.
-    Texts of one class are never compared.
+    In each band, the texts that share a key are first compared with the one of highest
+    rank, which most of them were likely edited from.  That joins most texts of large
+    groups at one comparison each.  Any text may still link two classes, so where a
+    group holds several, all its texts then meet those of the other classes.
     """
-    left = _shared_bands(distinct)
-    texts, tried, roots, turn = None, None, None, 0
-    while True:
-        root = F.col("node") if roots is None else F.coalesce("root", "node")
-        members = (left if roots is None else left.join(roots, "node", "left")).withColumn("root", root)
-        groups = members.groupBy("band", "key").agg(
-            F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("size"),
-            F.max_by("node", "rank").alias("leader"), F.max_by("root", "rank").alias("leader_root"),
-        ).where("low != high").drop("low", "high")
-        members = stored(members.join(groups, ["band", "key"]), "groups")
-        if members.isEmpty():
-            return roots
-        outside = members.where("root != leader_root")
-        pairs = outside.select("node", F.col("leader").alias("other"))
-        rest = members.where("node != leader")
-        if turn:
-            small = F.col("size") <= SMALL
-            others = outside.where(small).select("band", "key", F.col("node").alias("other"), F.col("root").alias("other_root"))
-            pairs = pairs.unionAll(members.where(small).join(others, ["band", "key"]).where("root != other_root").select("node", "other"))
-            rest = _split(rest.where(~small), distinct, CHOICES if turn == 1 else 1, MORE_SAMPLES * turn)
-        pairs = pairs.select(F.greatest("node", "other").alias("member"), F.least("node", "other").alias("leader")).distinct()
-        pairs = stored(pairs if tried is None else pairs.join(tried, ["member", "leader"], "left_anti"), "pairs")
-        tried = pairs if tried is None else tried.unionAll(pairs)
-        if texts is None:
-            texts = stored(text_of(members.select("node").distinct()), "candidate-texts")
-        found = stored(_verified(_promising(pairs, distinct), texts, rarity), "verified")
-        if not found.isEmpty():
-            roots = components(found if roots is None else found.unionAll(roots.toDF("member", "leader")))
-        left = stored(rest.select("node", "band", "key", "rank"), "left")
-        turn += 1
-
-
-def _split(members: DataFrame, distinct: DataFrame, choices: int, more: int) -> DataFrame:
-    """``members`` with new keys, one for each choice of ``more`` samples; the old key settles which samples these are."""
-    sample = lambda choice, i: F.get("samples", F.pmod(F.xxhash64("key", F.lit(choice), F.lit(i)), F.lit(SAMPLES)).cast("int"))
-    keys = [F.xxhash64("key", F.lit(choice), *[sample(choice, i) for i in range(more)]) for choice in range(choices)]
-    return members.join(distinct.select("node", "samples"), "node").withColumn("key", F.explode(F.array(*keys)))
+    shared = _shared_bands(distinct)
+    leaders = shared.groupBy("band", "key").agg(F.max_by("node", "rank").alias("other"))
+    pairs = shared.join(leaders, ["band", "key"]).where("node != other")
+    pairs = stored(pairs.select(F.greatest("node", "other").alias("member"), F.least("node", "other").alias("leader")).distinct(), "pairs")
+    texts = stored(text_of(shared.select("node").distinct()), "candidate-texts")
+    first = stored(_verified(_promising(pairs, distinct), texts, rarity), "verified")
+    members = shared.join(components(first), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    return components(first.unionAll(_links_across_classes(members, distinct, texts, rarity)))
+
+
+def agreeing_pairs(homes: np.ndarray, guests: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Numbers of the guests and homes that agree in enough samples; each side has one row of samples per text."""
+    columns = np.ascontiguousarray(homes.T)
+    for first in range(0, len(guests), 32):
+        some = guests[first : first + 32]
+        agreeing = np.zeros((len(some), len(homes)), dtype=np.uint8)
+        for number, column in enumerate(columns):
+            agreeing += some[:, number, None] == column
+        guest, home = np.nonzero(agreeing >= LEAST_AGREEING)
+        yield guest + first, home
+
+
+_TILE = ["band", "key", "home_block", "guest_block"]
+
+
+def _tiles(rows: pd.DataFrame) -> Iterator[tuple[int, pd.DataFrame, pd.DataFrame]]:
+    """The band, homes and guests of each tile."""
+    for (band, *_), tile in rows.groupby(_TILE, sort=False):
+        homes, guests = tile[~tile["guest"]], tile[tile["guest"]]
+        if len(homes) and len(guests):
+            yield band, homes, guests
+
+
+def _hopeful(rows: pd.DataFrame) -> pd.DataFrame:
+    """The rows of each tile whose samples leave them a partner that they did not meet in an earlier band."""
+    out = [rows.iloc[:0]]
+    for band, homes, guests in _tiles(rows):
+        drawn = [np.stack(side["samples"]) for side in (homes, guests)]
+        keys = [band_keys(x.astype(np.int64))[:, :band] for x in drawn]
+        roots = [side["root"].to_numpy() for side in (homes, guests)]
+        kept = [np.zeros(len(side), dtype=bool) for side in (homes, guests)]
+        for guest, home in agreeing_pairs(*drawn):
+            across = roots[1][guest] != roots[0][home]
+            guest, home = guest[across], home[across]
+            new = ~(keys[1][guest] == keys[0][home]).any(axis=1)
+            kept[0][home[new]] = kept[1][guest[new]] = True
+        out += [homes[kept[0]], guests[kept[1]]]
+    return pd.concat(out).drop(columns=["task", "samples"])
+
+
+def _links(rows: pd.DataFrame) -> pd.DataFrame:
+    """Pairs of a guest and a home whose texts reach the similarity; one for each guest and class."""
+    out = []
+    for _, homes, guests in _tiles(rows):
+        sets = [np.frombuffer(x, dtype=np.uint64) for x in homes["grams"]]
+        known, place = np.unique(np.concatenate(sets), return_inverse=True)
+        starts = tb.offsets([len(x) for x in sets])[:-1]
+        weights = np.frombuffer(b"".join(homes["weights"]))
+        total, own = np.add.reduceat(weights, starts), np.zeros(len(known))
+        names, roots = homes["node"].to_numpy(), homes["root"].to_numpy()
+        for node, root, grams, guest_weights in guests[["node", "root", "grams", "weights"]].itertuples(index=False):
+            grams, guest_weights = np.frombuffer(grams, dtype=np.uint64), np.frombuffer(guest_weights)
+            at = np.minimum(np.searchsorted(known, grams), len(known) - 1)
+            both = known[at] == grams
+            own[at[both]] = guest_weights[both]
+            common = np.add.reduceat(np.minimum(own[place], weights), starts)
+            own[at[both]] = 0
+            linked = np.flatnonzero((common >= SIMILARITY * (total + guest_weights.sum() - common)) & (roots != root))
+            out += [(node, name) for name in dict(zip(roots[linked], names[linked], strict=True)).values()]
+    return pd.DataFrame(out, columns=["member", "leader"], dtype=object)
+
+
+def _links_across_classes(members: DataFrame, distinct: DataFrame, texts: DataFrame, rarity) -> DataFrame:
+    """Links (``member``, ``leader``) between ``members`` of one group (``band``, ``key``) but of different classes (``root``).
+
+    Guests are the texts outside the class of the group's leader, homes are all.  Both
+    are cut into blocks, and every block of one meets every block of the other in a
+    tile of bounded size.  Only texts whose samples leave them a partner are read.
+    """
+
+    @F.pandas_udf("grams binary, weights binary")
+    def weighted(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            sets = [own for block in tb.text_blocks(batch, BLOCK_CHARS) for own in weighted_sets(block, rarity.value)]
+            yield pd.DataFrame([(grams.tobytes(), weights.tobytes()) for grams, weights in sets], columns=["grams", "weights"])
+
+    group = ["band", "key"]
+    groups = members.groupBy(group).agg(F.max_by("root", "rank").alias("leader_root"), F.min("root").alias("low"), F.max("root").alias("high"))
+    sizes = texts.select("node", (F.length("text") + SAMPLE_CHARS).alias("size"))
+    homes = stored(members.join(groups.where("low != high"), group).join(sizes, "node").drop("low", "high", "rank"), "several-classes")
+    blocks = lambda size: F.ceil(F.sum(size) / TILE_CHARS).cast("int")
+    outside = F.col("root") != F.col("leader_root")
+    sides = homes.groupBy(group).agg(blocks("size").alias("home_blocks"), blocks(F.when(outside, F.col("size"))).alias("guest_blocks"))
+    homes = homes.join(sides, group)
+    own = lambda count: F.pmod(F.xxhash64("node"), F.col(count)).cast("int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    guests = homes.where(outside).withColumn("guest_block", own("guest_blocks")).withColumn("home_block", every("home_blocks"))
+    homes = homes.withColumn("home_block", own("home_blocks")).withColumn("guest_block", every("guest_blocks"))
+    columns = [*_TILE, "node", "root", "size"]
+    rows = stored(homes.select(*columns, F.lit(False).alias("guest")).unionAll(guests.select(*columns, F.lit(True))), "tiles")
+
+    def in_tiles(rows: DataFrame, details: DataFrame, compare: Callable[[pd.DataFrame], pd.DataFrame], schema) -> DataFrame:
+        tasks = (rows.agg(F.sum("size")).first()[0] or 0) // TILE_CHARS + 1
+        packed = rows.withColumn("task", F.pmod(F.xxhash64(*_TILE), F.lit(tasks))).join(details, "node")
+        return stored(packed.groupBy("task").applyInPandas(compare, schema), "compared")
+
+    hopeful = in_tiles(rows, distinct.select("node", "samples"), _hopeful, rows.schema)
+    sets = texts.join(hopeful.select("node").distinct(), "node").select("node", weighted("text").alias("found")).select("node", "found.*")
+    return in_tiles(hopeful, stored(sets, "weighted-sets"), _links, "member binary, leader binary")
 
 
 def _node() -> Column:
@@ -282,9 +363,7 @@ def _classes_of_texts(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     distinct = stored(rows.drop("doc_id").dropDuplicates(["node"]), "distinct")
     text_of = lambda nodes: docs.select(_node().alias("node"), "text").join(nodes, "node").dropDuplicates(["node"])
     roots = linked_classes(distinct, text_of, rarity)
-    classes = distinct.select("node", F.col("node").alias("root"))
-    if roots is not None:
-        classes = distinct.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root"))
+    classes = distinct.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root"))
     return rows.select("doc_id", "node"), stored(classes, "classes")
 
 

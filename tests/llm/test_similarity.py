@@ -19,13 +19,14 @@ def test_near_copies_share_a_class_and_other_texts_do_not(spark):
     assert all(classes[i] == i for i in range(21, 41))
 
 
-def test_separately_edited_copies_meet_in_their_original(spark):
-    def edited(text, seed, changes=4):
-        words = text.split()
-        for place in random.Random(seed).sample(range(0, len(words), 6), changes):
-            words[place] = f"changed{seed}x{place}"
-        return " ".join(words)
+def edited(text, seed, changes=4):
+    words = text.split()
+    for place in random.Random(seed).sample(range(0, len(words), 6), changes):
+        words[place] = f"changed{seed}x{place}"
+    return " ".join(words)
+
 
+def test_separately_edited_copies_meet_in_their_original(spark):
     base, rarity = prose(1, 200), np.zeros(near_duplicates.COUNT_BUCKETS, dtype=np.float32)
     texts = [edited(base, i) for i in range(300)]
     texts.insert(150, base)
@@ -38,6 +39,19 @@ def test_separately_edited_copies_meet_in_their_original(spark):
     assert all(row.class_id == row.doc_id for row in rows if row.doc_id >= 1000)
 
 
+def test_no_link_is_lost_among_many_texts_that_are_nearly_similar(spark):
+    # Invented texts: all are edited from one, most too far apart to be linked, but each has a copy that just is.
+    base, rarity = prose(1, 230), np.zeros(near_duplicates.COUNT_BUCKETS, dtype=np.float32)
+    texts = [edited(base, i) for i in range(600)]
+    copies = [edited(text, 10_000 + i, changes=5) for i, text in enumerate(texts)]
+    assert all(near_duplicates.similarity(a, b, rarity) >= near_duplicates.SIMILARITY for a, b in zip(texts, copies, strict=True))
+    # Enough others that the shared words are not common.
+    others = [(100_000 + i, prose(1000 + i, 6)) for i in range(12_000)]
+    rows = near_duplicates.duplicate_classes(documents(spark, [*enumerate(texts), *enumerate(copies, 1000), *others])).collect()
+    classes = {row.doc_id: row.class_id for row in rows}
+    assert [i for i in range(600) if classes[i] != classes[1000 + i]] == []
+
+
 def test_duplicate_classes_of_odd_rows(spark):
     rows = near_duplicates.duplicate_classes(documents(spark, ODD)).collect()
     found = sorted((row.doc_id, row.class_id) for row in rows)
