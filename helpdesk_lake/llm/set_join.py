@@ -136,7 +136,7 @@ def unseen(sizes: np.ndarray, bits: np.ndarray) -> np.ndarray:
 
 def most_in_common(own: np.ndarray, own_unseen: int, others: np.ndarray, others_unseen: np.ndarray) -> np.ndarray:
     """At most so many shingles has a set in common with each other one: bits that only one side has set are shingles that only it holds."""
-    return np.bitwise_count(own & others).sum(axis=1, dtype=np.int64) + np.minimum(own_unseen, others_unseen)
+    return np.bitwise_count(own & others).sum(axis=1, dtype=np.uint32) + np.minimum(own_unseen, others_unseen)
 
 
 def enough_in_common(size, other_size):
@@ -147,7 +147,8 @@ def enough_in_common(size, other_size):
 def _pairs_to_try(homes: pd.DataFrame, guests: pd.DataFrame) -> Iterator[tuple[int, np.ndarray]]:
     """For each guest's number the home sets (sorted by size) of other classes that it may be similar to, the most hopeful first."""
     words = min(map(len, [*homes["bitmap"], *guests["bitmap"]])) // 8
-    home_bits, guest_bits = _folded(homes["bitmap"], words), _folded(guests["bitmap"], words)
+    # Bits are counted for many homes at a time, which is fastest word by word.
+    home_bits, guest_bits = np.asfortranarray(_folded(homes["bitmap"], words)), _folded(guests["bitmap"], words)
     sizes, home_classes = homes["n_shingles"].to_numpy(), homes["class"].to_numpy()
     home_unseen, guest_unseen = unseen(sizes, home_bits), unseen(guests["n_shingles"].to_numpy(), guest_bits)
     for number, (size, own_class) in enumerate(zip(guests["n_shingles"].to_numpy(), guests["class"].to_numpy(), strict=True)):
