@@ -123,6 +123,11 @@ def _text_number() -> Column:
     return F.xxhash64(F.coalesce("text", F.lit("")))
 
 
+def _row_number() -> Column:
+    """A 64-bit number for a document's id and text."""
+    return F.xxhash64("doc_id", "text")
+
+
 def term_texts(docs: DataFrame, terms: DataFrame, copies: DataFrame) -> DataFrame:
     """In how many distinct texts each of the ``terms`` stands, counted over all documents.
 
@@ -175,15 +180,21 @@ def revealing(docs: DataFrame, near: DataFrame) -> DataFrame:
     return counted.select("value", "term", (1 + F.log(share) / content).alias("disclosure")).where(F.col("disclosure") >= DISCLOSURE)
 
 
+def personal_values(docs: DataFrame) -> DataFrame:
+    """Of each distinct row that holds personal values: its number, its text's, their spans and the terms near them."""
+    # Spark repeats a deterministic function in a filter on its result, which takes twice the Python processes and time.
+    described = F.pandas_udf(_described, f"base string, near {_NEAR}").asNondeterministic()
+    found = docs.select(_row_number().alias("row"), _text_number().alias("text"), described(F.coalesce("text", F.lit(""))).alias("found"))
+    return found.select("row", "text", "found.*").where("base != ''").dropDuplicates(["row"])
+
+
 def with_spans(docs: DataFrame) -> DataFrame:
     """Add ``_base``, the spans of personal values, and ``_spans``, with revealing terms (``term``, or ``removed``) besides.
 
     Spans are text like ``email:3:17,phone:40:52``, in code points.  A null text
     has none.  Rows are matched by id and text, so repeated ids do no harm.
     """
-    digest = F.xxhash64("doc_id", "text")
-    described = F.pandas_udf(_described, f"base string, near {_NEAR}")
-    scanned = stored(docs.select(digest.alias("row"), _text_number().alias("text"), described(F.coalesce("text", F.lit(""))).alias("found")).select("row", "text", "found.*").where("base != ''").dropDuplicates(["row"]), "personal-values")
+    scanned = stored(personal_values(docs), "personal-values")
     near = scanned.select("row", "text", F.explode("near").alias("near")).select("row", "text", "near.*")
     given = near.join(revealing(docs, near), ["value", "term"])
     kind = F.when(F.max("disclosure") >= 1, F.lit("removed")).otherwise(F.lit("term"))
@@ -198,7 +209,7 @@ def with_spans(docs: DataFrame) -> DataFrame:
         return pd.Series([written(sorted(x, key=lambda span: (span[1], KINDS.index(span[0])))) for x in parts], dtype=object)
 
     found = found.select(F.col("row").alias("_row"), F.col("base").alias("_base"), together("base", "terms").alias("_spans"))
-    joined = docs.withColumn("_row", digest).join(found, "_row", "left").drop("_row")
+    joined = docs.withColumn("_row", _row_number()).join(found, "_row", "left").drop("_row")
     return joined.withColumns({name: F.coalesce(name, F.lit("")) for name in ("_base", "_spans")})
 
 

@@ -1,9 +1,11 @@
+import re
 from collections import Counter
 
 import pytest
 
 from helpdesk_lake.llm import disclosure, mixing
 from tests.llm.rows import ODD, documents, prose
+from tests.plans import plan_text
 
 
 def test_mix_respects_the_repetition_limit_and_loses_nothing(spark):
@@ -65,6 +67,12 @@ def test_revealing_terms_with_digits_are_masked_whole(spark):
     assert len(masked) == 6 and not any(x in row.text for row in masked for x in ("zorblax", "42", "77", "plain"))
 
 
+def test_each_text_is_searched_once(spark, scratch):
+    documents(spark, ODD).write.parquet(f"{scratch}/documents")
+    plan = plan_text(spark, disclosure.personal_values(spark.read.parquet(f"{scratch}/documents")))
+    assert len(re.findall(r"^\(\d+\) ArrowEvalPython", plan, re.MULTILINE)) == 1
+
+
 def test_masking_odd_rows_and_empty_tables(spark):
     docs = documents(spark, ODD)
     assert sorted(map(str, disclosure.mask_personal_data(spark, docs, "").collect())) == sorted(map(str, docs.collect()))
